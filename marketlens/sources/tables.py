@@ -59,6 +59,8 @@ def read_csv(
         .option("enforceSchema", enforce_schema)
         .option("mode", mode)
         .option("encoding", encoding)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
     )
     if escape is not None:
         reader = reader.option("escape", escape)
