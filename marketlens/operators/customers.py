@@ -69,7 +69,7 @@ _PERSON_ORDERS_SQL = """
 REPEAT_PURCHASE_RATE_SQL = f"""
 WITH p AS ({_PERSON_ORDERS_SQL}),
 n AS (SELECT u, count(DISTINCT order_id) AS n FROM p GROUP BY u)
-SELECT count(*) AS persons, coalesce(sum(CASE WHEN n >= 2 THEN 1 ELSE 0 END), 0) AS repeat_persons,
+SELECT count(*) AS persons, CAST(coalesce(sum(CASE WHEN n >= 2 THEN 1 ELSE 0 END), 0) AS BIGINT) AS repeat_persons,
        CASE WHEN count(*) > 0 THEN sum(CASE WHEN n >= 2 THEN 1 ELSE 0 END) / count(*) END AS repeat_rate
 FROM n
 """
@@ -130,8 +130,8 @@ def run_new_vs_returning_monthly(spark, data_dir: str) -> DataFrame:
 NEW_VS_RETURNING_MONTHLY_SQL = f"""
 WITH m AS ({_PERSON_MONTHS_SQL}),
 f AS (SELECT u, min(month) AS first_month FROM m GROUP BY u)
-SELECT m.month, sum(CASE WHEN m.month = f.first_month THEN 1 ELSE 0 END) AS new_persons,
-       sum(CASE WHEN m.month > f.first_month THEN 1 ELSE 0 END) AS returning_persons
+SELECT m.month, CAST(sum(CASE WHEN m.month = f.first_month THEN 1 ELSE 0 END) AS BIGINT) AS new_persons,
+       CAST(sum(CASE WHEN m.month > f.first_month THEN 1 ELSE 0 END) AS BIGINT) AS returning_persons
 FROM m JOIN f ON m.u = f.u GROUP BY m.month
 """
 
