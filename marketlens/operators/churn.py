@@ -124,11 +124,18 @@ FROM shop_customers c LEFT JOIN last l ON c.customer_unique_id = l.customer_uniq
 """
 
 
-def _records_per_person(customers: DataFrame, *extra: str) -> DataFrame:
-    return (
-        customers.where(F.col(PERSON).isNotNull())
-        .groupBy(PERSON, *extra)
-        .agg(F.count(F.lit(1)).alias("records"))
+def _person_records(customers: DataFrame, orders: DataFrame, status: str, *extra: str) -> DataFrame:
+    """Per person (and ``extra`` columns): customer records and last delivered purchase.
+
+    Orders are first reduced to one latest purchase per customer record; every
+    customer row then picks up its record's latest purchase in one left join, so
+    the customer table is read once.  Grouping by person is a partial aggregation,
+    so a person with very many records never reaches one task whole.
+    """
+    records = customers.where(F.col(PERSON).isNotNull()).select("customer_id", PERSON, *extra)
+    joined = records.join(_latest_per_record(orders, status), "customer_id", "left")
+    return joined.groupBy(PERSON, *extra).agg(
+        F.count(F.lit(1)).alias("records"), F.max("last_purchase_date").alias("last_purchase_date")
     )
 
 
@@ -147,8 +154,7 @@ def churn_summary(
     a status without records has no row.
     """
     cutoff = churn_cutoff(as_of, lookback_days)
-    last = last_purchase_per_person(orders, customers, status)
-    per_person = _records_per_person(customers).join(last, PERSON, "left")
+    per_person = _person_records(customers, orders, status)
     return (
         per_person.groupBy(status_label(churn_flag("last_purchase_date", cutoff)).alias("status"))
         .agg(F.sum("records").cast("long").alias("customer_count"))
@@ -183,14 +189,14 @@ def churn_by_state(
 ) -> DataFrame:
     """Customer records per (customer_state, status), statuses as in ``churn_summary``."""
     cutoff = churn_cutoff(as_of, lookback_days)
-    last = last_purchase_per_person(orders, customers, status)
-    per_person = _records_per_person(customers, "customer_state").join(last, PERSON, "left")
-    return (
-        per_person.groupBy(
-            "customer_state",
-            status_label(churn_flag("last_purchase_date", cutoff)).alias("status"),
-        )
-        .agg(F.sum("records").cast("long").alias("customer_count"))
+    per_state = _person_records(customers, orders, status, "customer_state")
+    # A person's rows here are one per state they used, so this window is small.
+    person_last = F.max("last_purchase_date").over(Window.partitionBy(PERSON))
+    labelled = per_state.select(
+        "customer_state", "records", status_label(churn_flag(person_last, cutoff)).alias("status")
+    )
+    return labelled.groupBy("customer_state", "status").agg(
+        F.sum("records").cast("long").alias("customer_count")
     )
 
 

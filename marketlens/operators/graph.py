@@ -5,13 +5,14 @@ product); nothing ever pairs the products of an order, so a huge basket costs it
 size, not its square.  Every product starts with its own id as label; each round
 gives every order the smallest label of its products, every product the smallest
 label of its orders, and then lets each product jump to its label's label, which
-halves long chains.  Rounds repeat until no label changes; each round's labels are
-checkpointed so the lineage stays short and a lost executor costs one round.
+halves long chains.  Rounds repeat until no label changes (counted while the round
+is written, with no extra pass); each round's labels are checkpointed so the
+lineage stays short and a lost executor costs one round.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from marketlens.session import cut_lineage
@@ -39,21 +40,21 @@ def product_components(items: DataFrame, max_rounds: int = 500) -> DataFrame:
             edges.join(order_min, "order_id").groupBy("product_id").agg(F.min("order_label").alias("reached"))
         )
         stepped = labels.join(reached, "product_id", "left").select(
-            "product_id", F.least("label", F.coalesce("reached", "label")).alias("label")
+            "product_id",
+            F.col("label").alias("previous"),
+            F.least("label", F.coalesce("reached", "label")).alias("label"),
         )
         jump = stepped.select(F.col("product_id").alias("label"), F.col("label").alias("label_of_label"))
         jumped = stepped.join(jump, "label", "left").select(
-            "product_id", F.least("label", F.coalesce("label_of_label", "label")).alias("label")
+            "product_id", "previous", F.least("label", F.coalesce("label_of_label", "label")).alias("label")
         )
-        new_labels = cut_lineage(jumped)
-        changed = (
-            new_labels.alias("n")
-            .join(labels.alias("o"), "product_id")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
+        # The number of changed labels is observed while the round is written.
+        watch = Observation()
+        new_labels = cut_lineage(
+            jumped.observe(watch, F.sum((F.col("label") != F.col("previous")).cast("long")).alias("changed"))
         )
-        labels = new_labels
+        changed = watch.get["changed"] or 0
+        labels = new_labels.select("product_id", "label")
         if changed == 0:
             sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
             return labels.join(sizes, "label").select(
