@@ -7,13 +7,22 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.lines import distinct_lines
 from marketlens.operators.ranking import rank_within_groups
+from marketlens.operators.skew import hot_keys, lookup_join
 from marketlens.sources.tables import ShopTables
 
 CATEGORY = "product_category_name"
 
 
+def _with_category(rows: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """``rows`` (taken from ``items``) joined to their product's category; the few
+    products on a large share of lines are salted across several join tasks."""
+    return lookup_join(
+        rows, products.select("product_id", CATEGORY), "product_id", hot=hot_keys(items, "product_id")
+    )
+
+
 def _lines_with_category(items: DataFrame, products: DataFrame) -> DataFrame:
-    return distinct_lines(items).join(products.select("product_id", CATEGORY), "product_id")
+    return _with_category(distinct_lines(items), items, products)
 
 
 def _names(category_names: DataFrame) -> DataFrame:
@@ -123,9 +132,8 @@ FROM l JOIN products p ON l.product_id = p.product_id GROUP BY 1, 2
 def top_products_per_category(items: DataFrame, products: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` products in each category found in the most distinct orders."""
     counts = (
-        items.select("order_id", "product_id")
-        .distinct()
-        .join(products.select("product_id", CATEGORY).where(F.col(CATEGORY).isNotNull()), "product_id")
+        _with_category(items.select("order_id", "product_id").distinct(), items, products)
+        .where(F.col(CATEGORY).isNotNull())
         .groupBy(CATEGORY, "product_id")
         .agg(F.count(F.lit(1)).alias("orders"))
     )
@@ -176,11 +184,10 @@ def exact_quantiles(
 
 def price_outliers_by_category(items: DataFrame, products: DataFrame, k: float = 1.5) -> DataFrame:
     """Lines priced above q3 + k (q3 - q1) of their category."""
-    lines = (
-        distinct_lines(items)
-        .where(F.col("price").isNotNull())
-        .select("order_id", "order_item_id", "product_id", "price")
-        .join(products.select("product_id", CATEGORY), "product_id")
+    lines = _with_category(
+        distinct_lines(items).where(F.col("price").isNotNull()).select("order_id", "order_item_id", "product_id", "price"),
+        items,
+        products,
     )
     bounds = exact_quantiles(lines, [CATEGORY], "price", ["order_id", "order_item_id"], {"q1": 0.25, "q3": 0.75})
     bounds = bounds.select(CATEGORY, (F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1"))).alias("upper"))
@@ -212,11 +219,7 @@ def approx_price_quantiles_by_category(
     items: DataFrame, products: DataFrame, accuracy: int = 10_000
 ) -> DataFrame:
     """Estimated 50th, 90th and 99th percentile of line price per category."""
-    lines = (
-        distinct_lines(items)
-        .where(F.col("price").isNotNull())
-        .join(products.select("product_id", CATEGORY), "product_id")
-    )
+    lines = _with_category(distinct_lines(items).where(F.col("price").isNotNull()), items, products)
     q = F.percentile_approx("price", [0.5, 0.9, 0.99], accuracy)
     return (
         lines.groupBy(CATEGORY)
