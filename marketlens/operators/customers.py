@@ -232,6 +232,16 @@ def run_city_name_normalized_counts(spark, data_dir: str) -> DataFrame:
     return city_name_normalized_counts(ShopTables(spark, data_dir).customers())
 
 
+CITY_NAME_NORMALIZED_COUNTS_SQL = r"""
+WITH c AS (
+  SELECT customer_state, customer_unique_id,
+         nullif(trim(regexp_replace(lower(strip_accents(customer_city)), '\s+', ' ', 'g')), '') AS city
+  FROM shop_customers)
+SELECT customer_state, city, count(*) AS records, count(DISTINCT customer_unique_id) AS persons
+FROM c GROUP BY 1, 2
+"""
+
+
 def approx_distinct_persons_by_state(customers: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct persons per state (HyperLogLog++, relative error ``rsd``)."""
     return customers.groupBy("customer_state").agg(
