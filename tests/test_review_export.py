@@ -1,4 +1,4 @@
-"""The review export parser against a character-by-character reference parser."""
+"""The review export parser against a brute-force character-by-character parser."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ LINE_SCHEMA = T.StructType(
 )
 
 
-def reference_records(lines: list[str]):
+def brute_force_records(lines: list[str]):
     """(first line number, fields, raw text) per record, by a plain state machine."""
     text = "\n".join(lines)
     starts = [0]
@@ -99,18 +99,18 @@ ODD_LINES = [
 
 
 @pytest.mark.parametrize("block_lines", [2, 3, 1000])
-def test_odd_lines_match_reference(spark, block_lines):
-    expected = sorted((a, f, r) for a, f, r in reference_records(ODD_LINES))
+def test_odd_lines_match_brute_force(spark, block_lines):
+    expected = sorted((a, f, r) for a, f, r in brute_force_records(ODD_LINES))
     assert spark_records(spark, ODD_LINES, block_lines) == expected
 
 
-def test_random_files_match_reference(spark):
+def test_random_files_match_brute_force(spark):
     rng = random.Random(11)
     pieces = ["a", "b,c", '"', '""', "\r", " ", "x\"y", "2018-01-01", "7", ""]
     lines = ["header"]
     for _ in range(300):
         lines.append(",".join(rng.choice(pieces) + rng.choice(pieces) for _ in range(rng.randint(1, 8))))
-    expected = sorted(reference_records(lines))
+    expected = sorted(brute_force_records(lines))
     assert spark_records(spark, lines, 5) == expected
     assert spark_records(spark, lines, 64) == expected
 
@@ -158,6 +158,6 @@ def test_every_record_lands_once(spark):
     for name, pairs in by_file.items():
         pairs.sort()
         assert [p[0] for p in pairs] == list(range(1, len(pairs) + 1))
-        expected += [(name, a, r) for a, _, r in reference_records([p[1] for p in pairs])]
+        expected += [(name, a, r) for a, _, r in brute_force_records([p[1] for p in pairs])]
     got = sorted((r["file_name"], r["line_no"], r["record"]) for r in classified.collect())
     assert got == sorted(expected)
