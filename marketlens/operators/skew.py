@@ -15,17 +15,25 @@ from pyspark.sql import functions as F
 
 _SALT = "_salt"
 
+# Detection defaults: a key is hot when a 0.1% sample suggests a million rows or more.
+MIN_ROWS = 1_000_000
+FRACTION = 0.001
+MAX_KEYS = 1_000
+
 
 def hot_keys(
     df: DataFrame,
     key: str,
-    min_rows: int = 1_000_000,
-    fraction: float = 0.001,
-    max_keys: int = 1_000,
+    min_rows: int | None = None,
+    fraction: float | None = None,
+    max_keys: int | None = None,
     seed: int = 29,
 ) -> list:
     """Keys estimated (from a ``fraction`` sample) to hold at least ``min_rows`` rows,
     the ``max_keys`` heaviest at most."""
+    min_rows = MIN_ROWS if min_rows is None else min_rows
+    fraction = FRACTION if fraction is None else fraction
+    max_keys = MAX_KEYS if max_keys is None else max_keys
     threshold = max(1.0, min_rows * fraction)
     heavy = (
         df.select(key)

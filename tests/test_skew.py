@@ -63,3 +63,28 @@ def test_hot_group_is_ranked_by_several_tasks(spark):
     sorted_hot = items.repartitionByRange(6, F.col("product_id").asc_nulls_first(), "price", "order_id", "line")
     tasks = sorted_hot.where("product_id = 'hot'").select(F.spark_partition_id()).distinct().count()
     assert tasks > 1
+
+
+def test_queries_agree_when_hot_keys_are_salted(spark, monkeypatch):
+    import os
+
+    from marketlens.operators import catalog, reviews, sales, skew
+    from marketlens.sources.tables import ShopTables
+    from tests.compare import assert_same
+    from tests.conftest import duck_for
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    t = ShopTables(spark, folder)
+    # Treat every key with a few rows as hot, so the salted path runs.
+    monkeypatch.setattr(skew, "MIN_ROWS", 3)
+    monkeypatch.setattr(skew, "FRACTION", 1.0)
+    assert skew.hot_keys(t.items(), "product_id")
+    con = duck_for(folder)
+    assert_same(sales.sales_and_freight(t.items(), t.orders()), con, sales.SALES_AND_FREIGHT_SQL)
+    assert_same(reviews.review_scores(t.items(), t.reviews(), t.products()), con, reviews.REVIEW_SCORES_SQL)
+    assert_same(
+        catalog.top_products_per_category(t.items(), t.products()), con, catalog.TOP_PRODUCTS_PER_CATEGORY_SQL
+    )
+    assert_same(
+        catalog.price_outliers_by_category(t.items(), t.products()), con, catalog.PRICE_OUTLIERS_BY_CATEGORY_SQL
+    )
