@@ -1,11 +1,11 @@
 """Connected sets of products linked by being bought in the same order.
 
-Products and orders form a bipartite graph with one edge per distinct (order,
-product); nothing ever pairs the products of an order, so a huge basket costs its
-size, not its square.  Every product starts with its own id as label; each round
-gives every order the smallest label of its products, every product the smallest
-label of its orders, and then lets each product jump to its label's label, which
-halves long chains.  Rounds repeat until no label changes (counted while the round
+Every product of an order is linked to the order's smallest product, so an order
+becomes a star with one link per line: the connected sets are those of "bought in
+the same order", yet nothing ever pairs the products of an order, and a huge basket
+costs its size, not its square.  Every product starts with its own id as label;
+each round gives every product the smallest label among its links, and then lets it
+jump to its label's label, which halves long chains.  Rounds repeat until no label changes (counted while the round
 is written, with no extra pass); each round's labels are checkpointed so the
 lineage stays short and a lost executor costs one round.
 """
@@ -26,20 +26,28 @@ class NoConvergence(RuntimeError):
 def product_components(items: DataFrame, max_rounds: int = 500) -> DataFrame:
     """(product_id, component, size): component is the smallest product id of the
     connected set, size the number of products in it."""
-    edges = cut_lineage(
+    edges = (
         items.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
         .select("order_id", "product_id")
         .distinct()
     )
+    # Link every product of an order to the order's smallest product: a star per
+    # order, as many links as lines, with the same connected sets as all pairs.
+    hubs = edges.groupBy("order_id").agg(F.min("product_id").alias("hub"))
+    star = edges.join(hubs, "order_id").where(F.col("product_id") != F.col("hub"))
+    links = cut_lineage(
+        star.select(F.col("product_id").alias("a"), F.col("hub").alias("b"))
+        .unionByName(star.select(F.col("hub").alias("a"), F.col("product_id").alias("b")))
+        .distinct()
+    )
     labels = cut_lineage(edges.select("product_id").distinct().withColumn("label", F.col("product_id")))
     for _ in range(max_rounds):
-        order_min = (
-            edges.join(labels, "product_id").groupBy("order_id").agg(F.min("label").alias("order_label"))
-        )
         reached = (
-            edges.join(order_min, "order_id").groupBy("product_id").agg(F.min("order_label").alias("reached"))
+            links.join(labels.select(F.col("product_id").alias("b"), "label"), "b")
+            .groupBy("a")
+            .agg(F.min("label").alias("reached"))
         )
-        stepped = labels.join(reached, "product_id", "left").select(
+        stepped = labels.join(reached.withColumnRenamed("a", "product_id"), "product_id", "left").select(
             "product_id",
             F.col("label").alias("previous"),
             F.least("label", F.coalesce("reached", "label")).alias("label"),
