@@ -11,6 +11,7 @@ from tests.compare import assert_same, rows_of_spark
 
 CASES = {
     "filter_delivered": (steps.run_filter_delivered, churn.DELIVERED_ORDERS_SQL),
+    "before_cutoff": (steps.run_before_cutoff, steps.BEFORE_CUTOFF_SQL),
     "join_orders_customers": (steps.run_join_orders_customers, steps.JOIN_ORDERS_CUSTOMERS_SQL),
     "last_purchase": (steps.run_last_purchase, churn.LAST_PURCHASE_PER_PERSON_SQL),
     "flag_churned": (steps.run_flag_churned, steps.FLAG_CHURNED_SQL),
@@ -42,3 +43,11 @@ def test_stepwise_churn_equals_tuned(spark, dataset):
         a = sorted(rows_of_spark(steps.churn_summary_stepwise(t.customers(), t.orders(), as_of, days)))
         b = sorted(rows_of_spark(churn.churn_summary(t.customers(), t.orders(), as_of, days)))
         assert a == b
+
+
+def test_cutoff_dates():
+    import datetime as dt
+
+    assert churn.churn_cutoff() == dt.date(2018, 7, 30)
+    assert churn.churn_cutoff("2018-03-01", 1) == dt.date(2018, 2, 28)
+    assert churn.churn_cutoff(dt.date(2016, 3, 30), 30) == dt.date(2016, 2, 29)
