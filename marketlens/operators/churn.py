@@ -293,8 +293,8 @@ def churn_as_of_sweep(
 
     At date d a person counts when they have a delivered purchase before d; they are
     active when one falls in [d - lookback, d), else churned.  Rather than replaying
-    the history once per date, each purchase is sent to the (at most two) month
-    starts whose lookback window holds it, and each person's first purchase to the
+    the history once per date, each purchase is sent to the few month starts whose
+    lookback window holds it, and each person's first purchase to the
     first date that counts them; a running sum over the dates finishes the job.
     """
     spark = orders.sparkSession
@@ -307,7 +307,10 @@ def churn_as_of_sweep(
     purchases = _person_purchases(customers, orders, status)
 
     month = month_start("ts")
-    candidates = F.array(F.add_months(month, 1), F.add_months(month, 2))
+    # A purchase is inside the lookback window of the month starts that follow it
+    # within ``lookback_days``; months are at least 28 days long.
+    span = lookback_days // 28 + 2
+    candidates = F.array(*[F.add_months(month, k) for k in range(1, span + 1)])
     active = (
         purchases.select(PERSON, "ts", F.explode(candidates).alias("as_of"))
         .where(
