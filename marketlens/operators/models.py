@@ -172,6 +172,8 @@ def review_score_examples(reviews: DataFrame, orders: DataFrame, items: DataFram
 REVIEW_FEATURES = [
     "delivery_days", "late_days", "promised_days", "approve_hours", "carrier_days", "late", *BASKET_FEATURES,
 ]
+# Delivery against the promise drives low scores; basket facts only add noise.
+REVIEW_MODEL_FEATURES = ["late_days", "late", "delivery_days", "promised_days"]
 
 
 def review_score_model(
@@ -187,7 +189,7 @@ def review_score_model(
     test = examples.where(F.col("purchased") >= lit_ntz(split))
     pipeline = Pipeline(
         stages=[
-            VectorAssembler(inputCols=REVIEW_FEATURES, outputCol="_raw", handleInvalid="keep"),
+            VectorAssembler(inputCols=REVIEW_MODEL_FEATURES, outputCol="_raw", handleInvalid="keep"),
             StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
             LogisticRegression(labelCol="low", featuresCol="features", weightCol="weight", maxIter=100),
         ]
