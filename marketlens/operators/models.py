@@ -222,6 +222,8 @@ def late_delivery_examples(orders: DataFrame, items: DataFrame, customers: DataF
         F.dayofweek(start).cast("double").alias("weekday"),
         F.hour(start).cast("double").alias("hour"),
     )
+    # Without an estimated date there is no label.
+    base = base.where(F.col("late").isNotNull())
     states = customers.select("customer_id", "customer_state").dropDuplicates(["customer_id"])
     feats = base.join(order_basket_features(items), "order_id", "left").join(states, "customer_id", "left")
     return _filled(feats, BASKET_FEATURES).fillna("unknown", subset=["customer_state"])
