@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship this module's code with the UDF, so Python workers need not import the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Words are maximal runs of Unicode letters or decimal digits.
 WORD_PATTERN = r"[\p{L}\p{Nd}]+"
 
