@@ -12,6 +12,8 @@ table equals the one built by merging them one by one.
 
 from __future__ import annotations
 
+import argparse
+import sys
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -128,3 +130,23 @@ def run_incremental_sales_upsert(spark: SparkSession, data_dir: str) -> DataFram
     items, orders = t.items(), t.orders()
     store.apply(items, orders)
     return store.current(spark)
+
+
+def main(argv: list[str] | None = None) -> int:
+    """Merge every day not yet applied into the table under ``--table``."""
+    parser = argparse.ArgumentParser(description="Merge new days of order lines into the sales table.")
+    parser.add_argument("--data", required=True, help="folder holding order_items and shop_orders")
+    parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "orc", "json"])
+    parser.add_argument("--table", required=True, help="shared folder of the incremental table")
+    parser.add_argument("--days-per-commit", type=int, default=64)
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("marketlens-incremental-sales").getOrCreate()
+    t = ShopTables(spark, args.data, fmt=args.format)
+    store = IncrementalSales(args.table)
+    commits = store.apply(t.items(), t.orders(), batches_per_commit=args.days_per_commit)
+    print(f"{commits} commits; table version {store.table.latest(spark)}")
+    return 0
+
+
+if __name__ == "__main__":
+    sys.exit(main())
