@@ -43,7 +43,8 @@ def rank_within_groups(
     """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     sort_cols = [F.col(g).asc_nulls_first() for g in groups] + order_cols
-    parts = num_partitions or df.sparkSession.sparkContext.defaultParallelism
+    # Sized like any other shuffle of the session unless the caller says otherwise.
+    parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tagged = cut_lineage(
         df.repartitionByRange(parts, *sort_cols)
         .sortWithinPartitions(*sort_cols)

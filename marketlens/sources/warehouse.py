@@ -69,7 +69,7 @@ class Warehouse:
         The bounds only set the split points: rows below ``lower``, above ``upper``
         or with a NULL split value are still read, each exactly once.
         """
-        spark = SparkSession.getActiveSession()
+        spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
         props = dict(self.properties, fetchsize=str(fetch_size))
         if column is None:
             return spark.read.jdbc(self.url, table, properties=props)
