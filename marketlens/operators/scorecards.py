@@ -152,3 +152,105 @@ r AS (SELECT product_category_name, month, avg(review_score) AS avg_review_score
 SELECT s.product_category_name, s.month, s.lines, s.orders, s.total_sales, r.avg_review_score
 FROM s LEFT JOIN r ON s.product_category_name IS NOT DISTINCT FROM r.product_category_name AND s.month = r.month
 """
+
+
+def seller_cohort_retention(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Sellers active in each month after the month of their first delivered sale,
+    per first-sale month (``month_offset`` 0 is the cohort size)."""
+    months = delivered_order_facts(orders).select(
+        "order_id", month_start("order_purchase_timestamp").alias("month")
+    )
+    active = (
+        items.where(F.col("seller_id").isNotNull()).select("seller_id", "order_id").distinct()
+        .join(months, "order_id")
+        .select("seller_id", "month")
+        .distinct()
+    )
+    first = active.groupBy("seller_id").agg(F.min("month").alias("cohort_month"))
+    offset = F.months_between("month", "cohort_month").cast("int")
+    return (
+        active.join(first, "seller_id")
+        .groupBy("cohort_month", offset.alias("month_offset"))
+        .agg(F.count(F.lit(1)).alias("sellers"))
+    )
+
+
+def run_seller_cohort_retention(spark, data_dir: str) -> DataFrame:
+    t = ShopTables(spark, data_dir)
+    return seller_cohort_retention(t.items(), t.orders())
+
+
+SELLER_COHORT_RETENTION_SQL = """
+WITH d AS (
+  SELECT DISTINCT order_id, CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS month
+  FROM shop_orders
+  WHERE order_status = 'delivered' AND order_purchase_timestamp IS NOT NULL
+    AND order_delivered_customer_date IS NOT NULL),
+a AS (SELECT DISTINCT i.seller_id, d.month FROM order_items i JOIN d ON i.order_id = d.order_id
+      WHERE i.seller_id IS NOT NULL),
+f AS (SELECT seller_id, min(month) AS cohort_month FROM a GROUP BY seller_id)
+SELECT f.cohort_month, CAST(date_diff('month', f.cohort_month, a.month) AS INTEGER) AS month_offset,
+       count(*) AS sellers
+FROM a JOIN f ON a.seller_id = f.seller_id GROUP BY 1, 2
+"""
+
+
+def review_sentiment_drift(
+    items: DataFrame, orders: DataFrame, reviews: DataFrame, products: DataFrame
+) -> DataFrame:
+    """Per category (NULL a group) and purchase month: distinct reviews with a score
+    and a non-blank comment, and the share of them scored 1 or 2."""
+    months = (
+        orders.where(F.col("order_purchase_timestamp").isNotNull())
+        .select("order_id", month_start("order_purchase_timestamp").alias("month"))
+        .distinct()
+    )
+    order_categories = (
+        lookup_join(
+            items.select("order_id", "product_id"),
+            products.select("product_id", "product_category_name"),
+            "product_id",
+            hot=hot_keys(items, "product_id"),
+        )
+        .select("order_id", "product_category_name")
+        .distinct()
+    )
+    commented = (
+        reviews.where(
+            F.col("review_score").isNotNull()
+            & (F.regexp_replace("review_comment_message", r"^\s+|\s+\z", "") != "")
+        )
+        .select(*REVIEW_KEY)
+        .distinct()
+    )
+    tuples = (
+        commented.join(order_categories, "order_id")
+        .join(months, "order_id")
+        .select("product_category_name", "month", *REVIEW_KEY)
+        .distinct()
+    )
+    return tuples.groupBy("product_category_name", "month").agg(
+        F.count(F.lit(1)).alias("commented_reviews"),
+        F.avg((F.col("review_score") <= 2).cast("double")).alias("low_share"),
+    )
+
+
+def run_review_sentiment_drift(spark, data_dir: str) -> DataFrame:
+    t = ShopTables(spark, data_dir)
+    return review_sentiment_drift(t.items(), t.orders(), t.reviews(), t.products())
+
+
+REVIEW_SENTIMENT_DRIFT_SQL = r"""
+WITH mo AS (SELECT DISTINCT order_id, CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS month
+            FROM shop_orders WHERE order_purchase_timestamp IS NOT NULL),
+oc AS (SELECT DISTINCT i.order_id, p.product_category_name
+       FROM order_items i JOIN products p ON i.product_id = p.product_id),
+r AS (SELECT DISTINCT review_id, order_id, review_score FROM order_reviews
+      WHERE review_score IS NOT NULL
+        AND regexp_replace(review_comment_message, '^\s+|\s+$', '', 'g') <> ''),
+t AS (SELECT DISTINCT oc.product_category_name, mo.month, r.review_id, r.order_id, r.review_score
+      FROM r JOIN oc ON r.order_id = oc.order_id JOIN mo ON r.order_id = mo.order_id)
+SELECT product_category_name, month, count(*) AS commented_reviews,
+       avg(CASE WHEN review_score <= 2 THEN 1.0 ELSE 0.0 END) AS low_share
+FROM t GROUP BY 1, 2
+"""
