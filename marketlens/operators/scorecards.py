@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.timecols import month_start
-from marketlens.operators.delivery import delivered_with_days
 from marketlens.operators.lines import delivered_order_facts, distinct_lines
 from marketlens.operators.skew import hot_keys, lookup_join
 from marketlens.sources.tables import ShopTables
@@ -21,20 +20,32 @@ REVIEW_KEY = ["review_id", "order_id", "review_score"]
 
 def seller_delivery_scorecard(items: DataFrame, orders: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per seller and purchase month of delivered orders: orders, late share, reviews
-    with a score and their mean, and freight as a share of goods plus freight."""
-    months = delivered_order_facts(orders).select(
-        "order_id", month_start("order_purchase_timestamp").alias("month")
+    with a score and their mean, and freight as a share of goods plus freight.
+
+    Lines are summed per (seller, order) first, so one row per seller and order
+    carries the order's month, lateness and money into a single aggregation.
+    """
+    facts = delivered_order_facts(orders).select(
+        "order_id",
+        month_start("order_purchase_timestamp").alias("month"),
+        F.coalesce(
+            (F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")).cast("double"),
+            F.lit(0.0),
+        ).alias("late"),
     )
-    late = delivered_with_days(orders).select("order_id", "late")
     seller_orders = (
-        items.where(F.col("seller_id").isNotNull()).select("seller_id", "order_id").distinct()
-        .join(months, "order_id")
-        .join(late, "order_id")
+        distinct_lines(items)
+        .where(F.col("seller_id").isNotNull())
+        .groupBy("seller_id", "order_id")
+        .agg(F.sum("price").alias("goods"), F.sum("freight_value").alias("freight"))
+        .join(facts, "order_id")
     )
     keys = ["seller_id", "month"]
     delivery = seller_orders.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("orders"),
-        F.avg(F.coalesce(F.col("late").cast("double"), F.lit(0.0))).alias("late_share"),
+        F.avg("late").alias("late_share"),
+        F.sum("goods").alias("_goods"),
+        F.sum("freight").alias("_freight"),
     )
     scored = (
         seller_orders.select(*keys, "order_id")
@@ -44,24 +55,14 @@ def seller_delivery_scorecard(items: DataFrame, orders: DataFrame, reviews: Data
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("reviews"), F.avg("review_score").alias("avg_review_score"))
     )
-    money = (
-        distinct_lines(items)
-        .join(seller_orders.select("seller_id", "order_id", "month"), ["seller_id", "order_id"])
-        .groupBy(*keys)
-        .agg(F.sum("price").alias("_goods"), F.sum("freight_value").alias("_freight"))
-    )
     total = F.coalesce(F.col("_goods"), F.lit(0.0)) + F.coalesce(F.col("_freight"), F.lit(0.0))
-    return (
-        delivery.join(scored, keys, "left")
-        .join(money, keys, "left")
-        .select(
-            *keys,
-            "orders",
-            "late_share",
-            F.coalesce("reviews", F.lit(0)).cast("long").alias("reviews"),
-            "avg_review_score",
-            F.when(total != 0, F.coalesce(F.col("_freight"), F.lit(0.0)) / total).alias("freight_share"),
-        )
+    return delivery.join(scored, keys, "left").select(
+        *keys,
+        "orders",
+        "late_share",
+        F.coalesce("reviews", F.lit(0)).cast("long").alias("reviews"),
+        "avg_review_score",
+        F.when(total != 0, F.coalesce(F.col("_freight"), F.lit(0.0)) / total).alias("freight_share"),
     )
 
 
