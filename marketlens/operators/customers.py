@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.predicates import DELIVERED, is_delivered
@@ -76,12 +76,15 @@ FROM n
 
 
 def _person_months(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """Distinct (person, purchase month) with each person's first month."""
+    """Distinct (person, purchase month) with each person's first month.
+
+    A person has at most one row per calendar month here, so the window that finds
+    the first month is small even for the busiest person.
+    """
     months = person_orders(customers, orders).select(
         PERSON, month_start("order_purchase_timestamp").alias("month")
     ).distinct()
-    first = months.groupBy(PERSON).agg(F.min("month").alias("first_month"))
-    return months.join(first, PERSON)
+    return months.withColumn("first_month", F.min("month").over(Window.partitionBy(PERSON)))
 
 
 def monthly_cohort_retention(customers: DataFrame, orders: DataFrame) -> DataFrame:

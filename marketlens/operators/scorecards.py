@@ -7,7 +7,7 @@ multiplies detail rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.timecols import month_start
@@ -167,10 +167,11 @@ def seller_cohort_retention(items: DataFrame, orders: DataFrame) -> DataFrame:
         .select("seller_id", "month")
         .distinct()
     )
-    first = active.groupBy("seller_id").agg(F.min("month").alias("cohort_month"))
+    # One row per seller and month, so the window per seller is small.
+    first = F.min("month").over(Window.partitionBy("seller_id"))
     offset = F.months_between("month", "cohort_month").cast("int")
     return (
-        active.join(first, "seller_id")
+        active.withColumn("cohort_month", first)
         .groupBy("cohort_month", offset.alias("month_offset"))
         .agg(F.count(F.lit(1)).alias("sellers"))
     )
