@@ -2,9 +2,9 @@
 
 A *person* is a ``customer_unique_id``; one person may own several customer records
 (one per order).  Orders are reduced to one latest purchase per customer record
-before they meet the customer table, and customer records are counted per person
-before they meet the per-person status, so no join ever sees a hot person more than
-once per side.
+before they meet the customer table, and joins and groupings are keyed by the
+customer record wherever possible: a person with very many records is then only
+ever met by partial aggregations, never gathered by a join or a window.
 """
 
 from __future__ import annotations
@@ -93,7 +93,11 @@ def customer_churn_status(
     lookback_days: int = LOOKBACK_DAYS,
     status: str = DELIVERED,
 ) -> DataFrame:
-    """Each customer record with its person's last delivered purchase and churn flag."""
+    """Each customer record with its person's last delivered purchase and churn flag.
+
+    The per-person side has one row per person; the left join's output is final, so
+    adaptive execution may split a person with very many records over several tasks.
+    """
     cutoff = churn_cutoff(as_of, lookback_days)
     last = last_purchase_per_person(orders, customers, status).where(F.col(PERSON).isNotNull())
     return (
