@@ -128,3 +128,22 @@ def test_segments_cover_every_buyer(tables):
     named = models.rfm_segments(tables.customers(), tables.orders(), tables.items())
     assert named.count() == rfm.count()
     assert named.where(F.col("r_score").isNull() | ~F.col("r_score").between(1, 5)).count() == 0
+
+
+def test_text_classifier_scores_every_held_out_review(tables):
+    pred = models.review_text_low_score_classifier(tables.reviews(), test_share=0.3)
+    rows = pred.collect()
+    assert rows and all(0.0 <= r["p_low"] <= 1.0 for r in rows)
+    assert all(r["predicted_low"] == (r["p_low"] > 0.5) for r in rows)
+    # Held-out reviews come from a seeded hash split: the same call scores the same rows.
+    again = models.review_text_low_score_classifier(tables.reviews(), test_share=0.3)
+    assert sorted((r["review_id"], r["order_id"]) for r in again.collect()) == sorted(
+        (r["review_id"], r["order_id"]) for r in rows
+    )
+
+
+def test_churn_model_scores_each_buyer_once(tables):
+    pred = models.churn_model(tables.customers(), tables.orders(), tables.items())
+    buyers = models.churn_features(tables.customers(), tables.orders(), tables.items(), models.AS_OF)
+    assert pred.count() == buyers.count() == pred.select("customer_unique_id").distinct().count()
+    assert pred.where((F.col("p_churn") < 0) | (F.col("p_churn") > 1)).count() == 0
