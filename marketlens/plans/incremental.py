@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.schemas import SALES_KEYS
-from marketlens.session import run_folder
+from marketlens.session import run_folder, session_for
 from marketlens.sources.snapshots import SnapshotTable
 from marketlens.sources.tables import ShopTables
 
@@ -139,8 +139,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "orc", "json"])
     parser.add_argument("--table", required=True, help="shared folder of the incremental table")
     parser.add_argument("--days-per-commit", type=int, default=64)
+    parser.add_argument("--ui", action="store_true", help="serve the Spark web UI while running")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName("marketlens-incremental-sales").getOrCreate()
+    spark = session_for("marketlens-incremental-sales", args.ui)
     t = ShopTables(spark, args.data, fmt=args.format)
     store = IncrementalSales(args.table)
     commits = store.apply(t.items(), t.orders(), batches_per_commit=args.days_per_commit)

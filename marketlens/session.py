@@ -48,3 +48,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder and cut its lineage."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def session_for(app: str, ui: bool = False) -> SparkSession:
+    """The session of a command-line job; the web UI is off unless asked for."""
+    return SparkSession.builder.appName(app).config("spark.ui.enabled", str(ui).lower()).getOrCreate()
