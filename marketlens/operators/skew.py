@@ -48,6 +48,38 @@ def hot_keys(
     return [r[0] for r in heavy.collect()]
 
 
+def hot_keys_by(
+    df: DataFrame,
+    keys: list[str],
+    min_rows: int | None = None,
+    fraction: float | None = None,
+    max_keys: int | None = None,
+    seed: int = 29,
+) -> dict[str, list]:
+    """``hot_keys`` for several string key columns from one sample of ``df``."""
+    min_rows = MIN_ROWS if min_rows is None else min_rows
+    fraction = FRACTION if fraction is None else fraction
+    max_keys = MAX_KEYS if max_keys is None else max_keys
+    threshold = max(1.0, min_rows * fraction)
+    pairs = F.explode(F.array(*[F.struct(F.lit(k).alias("k"), F.col(k).alias("v")) for k in keys]))
+    heavy = (
+        df.select(*keys)
+        .sample(fraction=fraction, seed=seed)
+        .select(pairs.alias("p"))
+        .where(F.col("p.v").isNotNull())
+        .groupBy(F.col("p.k").alias("k"), F.col("p.v").alias("v"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= threshold)
+        .orderBy(F.col("_n").desc())
+        .limit(max_keys * len(keys))
+    )
+    found: dict[str, list] = {k: [] for k in keys}
+    for row in heavy.collect():
+        if len(found[row["k"]]) < max_keys:
+            found[row["k"]].append(row["v"])
+    return found
+
+
 def lookup_join(
     big: DataFrame,
     small: DataFrame,

@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from marketlens.operators.ranking import rank_within_groups
-from marketlens.operators.skew import hot_keys, lookup_join
+from marketlens.operators.skew import hot_keys, hot_keys_by, lookup_join
 from tests.compare import rows_of_spark
 
 
@@ -25,6 +25,12 @@ def test_hot_keys_found(spark):
     assert hot_keys(items, "product_id", min_rows=10**9, fraction=0.5) == []
 
 
+def test_hot_keys_for_several_columns(spark):
+    items = skewed_items(spark)
+    found = hot_keys_by(items, ["product_id", "order_id"], min_rows=1000, fraction=0.5)
+    assert found == {"product_id": ["hot"], "order_id": []}
+
+
 def test_lookup_join_equals_plain_join(spark):
     items = skewed_items(spark)
     products = spark.createDataFrame(
