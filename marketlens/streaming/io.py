@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from marketlens.sources.snapshots import SnapshotTable
 
 
 def file_stream(
@@ -31,26 +29,31 @@ def file_stream(
     return reader.load(folder)
 
 
-def replace_by_key(table: SnapshotTable, keys: list[str]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` sink that upserts each batch's rows into ``table``.
+class UpsertLog:
+    """A keyed result table kept as an append-only log of updated rows.
 
-    Batches from an ``update``-mode aggregation carry the current value of every
-    changed key, so replacing rows by key is idempotent: replaying a batch after a
-    failure rewrites the same rows.
+    Each micro-batch of an ``update``-mode aggregation writes only its changed rows,
+    into a folder named by its batch id (a replayed batch overwrites its own
+    folder, so replays are idempotent).  The current table is the newest row per
+    key, found by ``max_by`` over the batch id, a partial aggregation, so neither
+    writing nor reading ever gathers the table in one place.  NULL keys are keys.
     """
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        stored = table.read(spark)
-        if stored is None:
-            merged = batch
-        else:
-            renamed = batch.select(*[F.col(k).alias(f"_u_{k}") for k in keys])
-            cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_u_{k}")) for k in keys])
-            merged = stored.join(renamed, cond, "left_anti").unionByName(batch)
-        table.commit({"data": merged})
-
-    return sink
+    def __init__(self, root: str, keys: list[str]):
+        self.root = root.rstrip("/")
+        self.keys = list(keys)
+
+    def sink(self) -> Callable[[DataFrame, int], None]:
+        def write(batch: DataFrame, batch_id: int) -> None:
+            batch.write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
+
+        return write
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        log = spark.read.parquet(self.root)
+        values = [c for c in log.columns if c not in self.keys and c != "batch_id"]
+        newest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_row"))
+        return newest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
 def run_to_end(query: StreamingQuery) -> None:

@@ -7,8 +7,8 @@ import shutil
 import tempfile
 
 from marketlens.plans import incremental, jobs
-from marketlens.sources.snapshots import SnapshotTable
 from marketlens.streaming import jobs as streams
+from marketlens.streaming.io import UpsertLog
 
 
 def small() -> str:
@@ -40,5 +40,4 @@ def test_streaming_cli_once(spark):
     args = ["hourly", "--landing", f"{scratch}/landing", "--output", f"{scratch}/out",
             "--checkpoint", f"{scratch}/ck", "--once"]
     assert streams.main(args) == 0
-    table = SnapshotTable(f"{scratch}/out")
-    assert table.read(spark).count() > 0
+    assert UpsertLog(f"{scratch}/out", ["window_start"]).current(spark).count() > 0

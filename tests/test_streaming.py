@@ -13,10 +13,9 @@ from marketlens import schemas
 from marketlens.operators.reviews import CATEGORY_REVIEW_AVERAGE_SQL
 from marketlens.operators.sales import SALES_AND_FREIGHT_SQL
 from marketlens.sources import review_export as rx
-from marketlens.sources.snapshots import SnapshotTable
 from marketlens.sources.tables import ShopTables
 from marketlens.streaming import jobs
-from marketlens.streaming.io import file_stream, run_to_end
+from marketlens.streaming.io import UpsertLog, file_stream, run_to_end
 from tests.compare import assert_same, rows_of_spark
 from tests.conftest import duck_for
 
@@ -53,11 +52,11 @@ def test_sales_stream_restart(spark, odd):
     table_root = {}
 
     def start(stream, scratch, checkpoint):
-        table_root["t"] = SnapshotTable(f"{scratch}/table")
+        table_root["t"] = UpsertLog(f"{scratch}/table", schemas.SALES_KEYS)
         return jobs.start_sales_and_freight(stream, t.orders(), table_root["t"], checkpoint)
 
     two_rounds(spark, t.items(), "order_id", start, schemas.ORDER_ITEMS)
-    out = table_root["t"].read(spark).select(
+    out = table_root["t"].current(spark).select(
         *schemas.SALES_KEYS, "total_sales", "total_freight", "avg_sales", "avg_freight"
     )
     assert_same(out, con, SALES_AND_FREIGHT_SQL)
@@ -69,11 +68,11 @@ def test_review_category_stream_restart(spark, odd):
     holder = {}
 
     def start(stream, scratch, checkpoint):
-        holder["t"] = SnapshotTable(f"{scratch}/table")
+        holder["t"] = UpsertLog(f"{scratch}/table", ["product_category_name"])
         return jobs.start_review_score_by_category(stream, t.items(), t.products(), holder["t"], checkpoint)
 
     two_rounds(spark, t.reviews(), "review_id", start, schemas.REVIEWS)
-    out = holder["t"].read(spark).select("product_category_name", "reviews", "avg_review_score")
+    out = holder["t"].current(spark).select("product_category_name", "reviews", "avg_review_score")
     assert_same(out, con, CATEGORY_REVIEW_AVERAGE_SQL)
 
 
@@ -83,12 +82,12 @@ def test_hourly_stream_counts_late_rows(spark, odd):
     holder = {}
 
     def start(stream, scratch, checkpoint):
-        holder["t"] = SnapshotTable(f"{scratch}/table")
+        holder["t"] = UpsertLog(f"{scratch}/table", ["window_start"])
         return jobs.start_hourly_order_counts(stream, holder["t"], checkpoint)
 
     # The second round carries rows purchased before those of the first one.
     two_rounds(spark, t.orders(), "order_id", start, schemas.ORDERS)
-    assert_same(holder["t"].read(spark).select("window_start", "orders"), con, HOURLY_SQL)
+    assert_same(holder["t"].current(spark).select("window_start", "orders"), con, HOURLY_SQL)
 
 
 def test_dedupe_stream_restart(spark, odd):
