@@ -30,10 +30,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError(
             f"{_CONF} is not set; a cluster needs a shared folder for checkpoints and job state"
         )
+    # ``spark.checkpoint.dir`` cannot change in a running session; registering the
+    # folder with the context makes later calls find it.
     root = tempfile.mkdtemp(prefix="marketlens-")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set(_CONF, root)
-    return root
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
