@@ -4,7 +4,8 @@ Writes replace the target table (rows and schema) and insert from every partitio
 in parallel batches; reads can be split into parallel range scans on a numeric
 column.  Any JDBC database works; PostgreSQL is the usual target.  Without a
 configured server, an embedded Derby database under the session's checkpoint
-folder stands in (single JVM, so only for local sessions and tests).
+folder stands in (one per application, as Derby admits a single JVM; only for
+local sessions and tests).
 """
 
 from __future__ import annotations
@@ -131,4 +132,6 @@ def session_warehouse(spark: SparkSession) -> Warehouse:
         return Warehouse(url, props)
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {URL_CONF} to the warehouse's JDBC URL")
-    return embedded_warehouse(f"{checkpoint_root(spark)}/marketlens")
+    # Embedded Derby admits one JVM per database, so each application gets its own.
+    app = spark.sparkContext.applicationId
+    return embedded_warehouse(f"{checkpoint_root(spark)}/marketlens/warehouse-{app}")
