@@ -126,3 +126,22 @@ def test_ingest_stream_skips_processed_files(spark, odd):
     bad = spark.read.parquet(f"{holder['dir']}/quarantine").count()
     assert bad == rx.quarantined(rx.classify_records(lines)).count()
 
+
+
+def test_hourly_stream_with_lateness_bound_matches_when_nothing_is_late(spark, odd):
+    folder, con = odd
+    orders = ShopTables(spark, folder).orders()
+    scratch = tempfile.mkdtemp(prefix="stream-")
+    orders.coalesce(1).write.parquet(f"{scratch}/landing/part0")
+    table = UpsertLog(f"{scratch}/table", ["window_start"])
+    stream = file_stream(spark, f"{scratch}/landing/part*", schemas.ORDERS)
+    query = (
+        jobs.hourly_order_stream(stream, allowed_lateness="3650 days")
+        .writeStream.outputMode("update")
+        .option("checkpointLocation", f"{scratch}/checkpoint")
+        .trigger(availableNow=True)
+        .foreachBatch(table.sink())
+        .start()
+    )
+    run_to_end(query)
+    assert_same(table.current(spark).select("window_start", "orders"), con, HOURLY_SQL)
