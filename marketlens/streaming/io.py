@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from marketlens.sources.snapshots import SnapshotTable
+
 
 
 def file_stream(
@@ -37,11 +39,16 @@ class UpsertLog:
     folder, so replays are idempotent).  The current table is the newest row per
     key, found by ``max_by`` over the batch id, a partial aggregation, so neither
     writing nor reading ever gathers the table in one place.  NULL keys are keys.
+
+    ``compact`` writes the current table as a base snapshot; later reads combine
+    that base with the batch folders after it only (a partition filter), so reads
+    stay proportional to the table, not to its history.
     """
 
     def __init__(self, root: str, keys: list[str]):
         self.root = root.rstrip("/")
         self.keys = list(keys)
+        self.base = SnapshotTable(f"{self.root}/_base")
 
     def sink(self) -> Callable[[DataFrame, int], None]:
         def write(batch: DataFrame, batch_id: int) -> None:
@@ -49,12 +56,27 @@ class UpsertLog:
 
         return write
 
-    def current(self, spark: SparkSession) -> DataFrame:
+    def _log(self, spark: SparkSession) -> DataFrame:
         log = spark.read.parquet(self.root)
+        upto = self.base.latest(spark)
+        if upto is None:
+            return log
+        newer = log.where(F.col("batch_id") > upto)
+        base = self.base.read(spark).withColumn("batch_id", F.lit(upto).cast(log.schema["batch_id"].dataType))
+        return base.unionByName(newer)
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        log = self._log(spark)
         values = [c for c in log.columns if c not in self.keys and c != "batch_id"]
         newest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_row"))
         return newest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
+    def compact(self, spark: SparkSession) -> int:
+        """Write the current table as the base for later reads; returns its batch id."""
+        upto = spark.read.parquet(self.root).agg(F.max("batch_id")).first()[0]
+        self.base.commit({"data": self.current(spark)}, version=int(upto))
+        return int(upto)
+
 
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query and surface its failure, if any."""

@@ -145,3 +145,17 @@ def test_hourly_stream_with_lateness_bound_matches_when_nothing_is_late(spark, o
     )
     run_to_end(query)
     assert_same(table.current(spark).select("window_start", "orders"), con, HOURLY_SQL)
+
+
+def test_upsert_log_compaction_keeps_the_table(spark):
+    root = tempfile.mkdtemp(prefix="log-") + "/t"
+    log = UpsertLog(root, ["k"])
+    sink = log.sink()
+    schema = "k string, v bigint"
+    sink(spark.createDataFrame([("a", 1), ("b", 1), (None, 1)], schema), 0)
+    sink(spark.createDataFrame([("a", 2)], schema), 1)
+    assert sorted(rows_of_spark(log.current(spark)), key=repr) == sorted([("a", 2), ("b", 1), (None, 1)], key=repr)
+    assert log.compact(spark) == 1
+    sink(spark.createDataFrame([("b", 3), (None, 4)], schema), 2)
+    sink(spark.createDataFrame([("b", 3), (None, 4)], schema), 2)  # a replayed batch
+    assert sorted(rows_of_spark(log.current(spark)), key=repr) == sorted([("a", 2), ("b", 3), (None, 4)], key=repr)
