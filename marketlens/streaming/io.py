@@ -50,9 +50,14 @@ class UpsertLog:
         self.keys = list(keys)
         self.base = SnapshotTable(f"{self.root}/_base")
 
-    def sink(self) -> Callable[[DataFrame, int], None]:
+    def sink(self, compact_every: int | None = None) -> Callable[[DataFrame, int], None]:
+        """A ``foreachBatch`` function; with ``compact_every`` it also compacts the
+        log after every that many batches."""
+
         def write(batch: DataFrame, batch_id: int) -> None:
             batch.write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
+            if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+                self.compact(batch.sparkSession)
 
         return write
 

@@ -159,3 +159,14 @@ def test_upsert_log_compaction_keeps_the_table(spark):
     sink(spark.createDataFrame([("b", 3), (None, 4)], schema), 2)
     sink(spark.createDataFrame([("b", 3), (None, 4)], schema), 2)  # a replayed batch
     assert sorted(rows_of_spark(log.current(spark)), key=repr) == sorted([("a", 2), ("b", 3), (None, 4)], key=repr)
+
+
+def test_upsert_log_compacts_while_streaming(spark):
+    root = tempfile.mkdtemp(prefix="log-") + "/t"
+    log = UpsertLog(root, ["k"])
+    sink = log.sink(compact_every=2)
+    for batch_id in range(5):
+        sink(spark.createDataFrame([("a", batch_id), (f"k{batch_id}", 0)], "k string, v bigint"), batch_id)
+    assert log.base.latest(spark) == 4
+    expected = [("a", 4)] + [(f"k{i}", 0) for i in range(5)]
+    assert sorted(rows_of_spark(log.current(spark))) == sorted(expected)
