@@ -31,6 +31,22 @@ def file_stream(
     return reader.load(folder)
 
 
+def csv_file_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Lines of the raw CSV export files that land in ``folder``, as
+    (file_name, line_no, line) with 1-based line numbers.
+
+    Each arriving file is read whole and split on line feeds (a carriage return
+    stays at the end of its line), so the lines of one file always arrive together.
+    """
+    reader = spark.readStream.format("text").option("wholetext", True)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    files = reader.load(folder)
+    return files.select(
+        F.input_file_name().alias("file_name"), F.posexplode(F.split("value", "\n", -1)).alias("pos", "line")
+    ).select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+
+
 class UpsertLog:
     """A keyed result table kept as an append-only log of updated rows.
 

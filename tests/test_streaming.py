@@ -170,3 +170,22 @@ def test_upsert_log_compacts_while_streaming(spark):
     assert log.base.latest(spark) == 4
     expected = [("a", 4)] + [(f"k{i}", 0) for i in range(5)]
     assert sorted(rows_of_spark(log.current(spark))) == sorted(expected)
+
+
+def test_ingest_raw_csv_files(spark, odd):
+    folder, _ = odd
+    lines = ShopTables(spark, folder).export_lines()
+    scratch = tempfile.mkdtemp(prefix="rawcsv-")
+    os.makedirs(f"{scratch}/landing")
+    by_file = {}
+    for r in lines.collect():
+        by_file.setdefault(r["file_name"], []).append((r["line_no"], r["line"]))
+    for i, (_, pairs) in enumerate(sorted(by_file.items())):
+        path = f"{scratch}/landing/export_{i}.csv"
+        with open(path, "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(line for _, line in sorted(pairs)))
+    stream = jobs.csv_file_lines(spark, f"{scratch}/landing")
+    run_to_end(jobs.start_ingest_review_exports(stream, f"{scratch}/ingest", f"{scratch}/checkpoint"))
+    got = jobs.read_ingested_reviews(spark, f"{scratch}/ingest").drop("file_name")
+    expected = rx.clean_reviews(rx.classify_records(lines)).drop("file_name")
+    assert sorted(rows_of_spark(got), key=repr) == sorted(rows_of_spark(expected), key=repr)
