@@ -51,6 +51,22 @@ RECORD_SCHEMA = T.StructType(
 )
 
 
+def split_file_lines(files: DataFrame) -> DataFrame:
+    """(file_name, line_no, line) from whole-file text rows (``value``).
+
+    Files are split on line feeds; a carriage return stays at the end of its line,
+    exactly as the line table keeps it.
+    """
+    return files.select(
+        F.input_file_name().alias("file_name"), F.posexplode(F.split("value", "\n", -1)).alias("pos", "line")
+    ).select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+
+
+def read_export_files(spark, path: str) -> DataFrame:
+    """(file_name, line_no, line) of the raw review CSV export files at ``path``."""
+    return split_file_lines(spark.read.format("text").option("wholetext", True).load(path))
+
+
 def _xor(a: Column, b: Column) -> Column:
     return (a + b) % 2
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from marketlens.sources.review_export import split_file_lines
 from marketlens.sources.snapshots import SnapshotTable
 
 
@@ -41,10 +42,7 @@ def csv_file_lines(spark: SparkSession, folder: str, max_files_per_trigger: int
     reader = spark.readStream.format("text").option("wholetext", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(folder)
-    return files.select(
-        F.input_file_name().alias("file_name"), F.posexplode(F.split("value", "\n", -1)).alias("pos", "line")
-    ).select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    return split_file_lines(reader.load(folder))
 
 
 class UpsertLog:

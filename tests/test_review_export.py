@@ -161,3 +161,15 @@ def test_every_record_lands_once(spark):
         expected += [(name, a, r) for a, _, r in brute_force_records([p[1] for p in pairs])]
     got = sorted((r["file_name"], r["line_no"], r["record"]) for r in classified.collect())
     assert got == sorted(expected)
+
+
+def test_raw_files_read_like_the_line_table(spark, tmp_path):
+    # Made-up export file with a quoted line break (CR LF) inside a comment.
+    text = "header\na1,o1,5,,\"x\r\ny\",2018-01-01,2018-01-02\n\n"
+    (tmp_path / "export.csv").write_text(text, encoding="utf-8", newline="")
+    lines = rx.read_export_files(spark, str(tmp_path))
+    assert [(r["line_no"], r["line"]) for r in lines.orderBy("line_no").collect()] == [
+        (1, "header"), (2, 'a1,o1,5,,"x\r'), (3, 'y",2018-01-01,2018-01-02'), (4, ""), (5, "")
+    ]
+    parsed = rx.parse_review_export(lines).collect()
+    assert len(parsed) == 1 and parsed[0]["review_comment_message"] == "x\r\ny"
