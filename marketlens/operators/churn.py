@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.predicates import DELIVERED, is_delivered
 from marketlens.functions.timecols import as_date, lit_date, lit_ntz, month_start
+from marketlens.operators.skew import hot_keys, lookup_join
 from marketlens.sources.tables import ShopTables
 
 PERSON = "customer_unique_id"
@@ -95,14 +96,14 @@ def customer_churn_status(
 ) -> DataFrame:
     """Each customer record with its person's last delivered purchase and churn flag.
 
-    The per-person side has one row per person; the left join's output is final, so
-    adaptive execution may split a person with very many records over several tasks.
+    The per-person side has one row per person; a person with very many records is
+    salted over several join tasks.
     """
     cutoff = churn_cutoff(as_of, lookback_days)
     last = last_purchase_per_person(orders, customers, status).where(F.col(PERSON).isNotNull())
+    records = customers.select("customer_id", PERSON)
     return (
-        customers.select("customer_id", PERSON)
-        .join(last, PERSON, "left")
+        lookup_join(records, last, PERSON, "left", hot=hot_keys(customers, PERSON))
         .select(
             "customer_id",
             PERSON,

@@ -74,7 +74,7 @@ def test_hot_group_is_ranked_by_several_tasks(spark):
 def test_queries_agree_when_hot_keys_are_salted(spark, monkeypatch):
     import os
 
-    from marketlens.operators import catalog, reviews, sales, skew
+    from marketlens.operators import catalog, churn, reviews, sales, skew
     from marketlens.sources.tables import ShopTables
     from tests.compare import assert_same
     from tests.conftest import duck_for
@@ -94,3 +94,5 @@ def test_queries_agree_when_hot_keys_are_salted(spark, monkeypatch):
     assert_same(
         catalog.price_outliers_by_category(t.items(), t.products()), con, catalog.PRICE_OUTLIERS_BY_CATEGORY_SQL
     )
+    assert skew.hot_keys(t.customers(), "customer_unique_id")
+    assert_same(churn.customer_churn_status(t.customers(), t.orders()), con, churn.CUSTOMER_CHURN_STATUS_SQL)
