@@ -33,6 +33,22 @@ def batch_day(col: str = "shipping_limit_date"):
     return F.coalesce(F.date_format(F.col(col), "yyyy-MM-dd"), F.lit(UNDATED))
 
 
+def batch_filter(batches: list[str]):
+    """Rows of the given batch days.  A range on ``shipping_limit_date`` comes first
+    so the scan can skip files and row groups outside the days; the exact day test
+    follows."""
+    days = sorted(b for b in batches if b != UNDATED)
+    cond = F.lit(False)
+    if days:
+        first = F.lit(days[0]).cast("timestamp_ntz")
+        after_last = F.date_add(F.lit(days[-1]).cast("date"), 1).cast("timestamp_ntz")
+        ts = F.col("shipping_limit_date")
+        cond = (ts >= first) & (ts < after_last) & batch_day().isin(*days)
+    if UNDATED in batches:
+        cond = cond | F.col("shipping_limit_date").isNull()
+    return cond
+
+
 def batch_sums(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Per sales key: sums and non-NULL counts of price and freight."""
     pairs = items.select("order_id", "product_id", "seller_id", "price", "freight_value").join(
@@ -108,7 +124,7 @@ class IncrementalSales:
             if stop_after is not None and commits >= stop_after:
                 break
             chunk = todo[start : start + batches_per_commit]
-            delta = batch_sums(items.where(batch_day().isin(*chunk)), orders)
+            delta = batch_sums(items.where(batch_filter(chunk)), orders)
             stored = self.table.read(spark)
             merged = delta if stored is None else merge_sums(stored, delta)
             ledger = spark.createDataFrame([(b,) for b in sorted(self.applied(spark) | set(chunk))], "batch string")
