@@ -138,3 +138,19 @@ def test_sales_aggregate_reuses_join_partitioning(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def _all_cases():
+    from tests.test_core_sql import CASES as core
+    from tests.test_more_sql import CASES as more
+    from tests.test_steps import CASES as stepwise
+
+    merged = {**core, **more, **stepwise}
+    return {name: run for name, (run, _) in merged.items()}
+
+
+@pytest.mark.parametrize("name", sorted(_all_cases()))
+def test_every_analysis_plan_is_pair_free(spark, name):
+    plan = _plan(_all_cases()[name](spark, sf()))
+    for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert bad not in plan, name
