@@ -154,3 +154,23 @@ def test_every_analysis_plan_is_pair_free(spark, name):
     plan = _plan(_all_cases()[name](spark, sf()))
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert bad not in plan, name
+
+
+def _read_schemas(plan: str) -> list[str]:
+    return [line.split("ReadSchema: ")[1] for line in plan.splitlines() if "ReadSchema: " in line]
+
+
+def test_column_pruning_reaches_the_scans(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        t = ShopTables(spark, sf())
+        df = reviews.review_scores(t.items(), t.reviews(), t.products())
+        text = df._jdf.queryExecution().explainString(
+            spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+        )
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    schemas_read = _read_schemas(text)
+    assert any("product_category_name" in s and "product_weight_g" not in s for s in schemas_read)
+    assert all("review_comment_message" not in s for s in schemas_read)
+    assert all("shipping_limit_date" not in s for s in schemas_read)
