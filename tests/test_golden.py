@@ -19,6 +19,7 @@ def ts(s):
     return dt.datetime.fromisoformat(s) if s else None
 
 
+# Hand-made rows for the test; each comment says which rule the row exercises.
 CUSTOMERS = [
     {"customer_id": "c1", "customer_unique_id": "u1"},
     {"customer_id": "c2", "customer_unique_id": "u1"},  # same person counted again

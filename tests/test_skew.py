@@ -11,7 +11,7 @@ from tests.compare import rows_of_spark
 
 
 def skewed_items(spark, n=6000):
-    # One product holds a third of the rows; NULL keys included.
+    # Made-up order lines: one product holds a third of the rows; NULL keys included.
     rows = []
     for i in range(n):
         product = "hot" if i % 3 == 0 else (None if i % 97 == 0 else f"p{i % 50}")
