@@ -72,4 +72,5 @@ def product_components(items: DataFrame, max_rounds: int = 500) -> DataFrame:
 
 
 def run_product_copurchase_components(spark, data_dir: str) -> DataFrame:
+    """Connected sets of products bought in the same order, with their sizes."""
     return product_components(ShopTables(spark, data_dir).items())
