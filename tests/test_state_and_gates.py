@@ -94,3 +94,16 @@ def test_declared_schemas_match_the_tables(spark):
     t = odd(spark)
     for name, schema in schemas.TABLES.items():
         assert t.read(name).schema == schema
+
+
+def test_integrity_gate(spark):
+    t = odd(spark)
+    report = quality.check_referential_integrity(
+        t.items(), t.orders(), t.customers(), t.reviews(), t.products(), t.category_names()
+    ).collect()
+    orphaned = [r["relation"] for r in report if r["orphans"] > 0]
+    clean = [r["relation"] for r in report if r["orphans"] == 0]
+    assert orphaned
+    with pytest.raises(quality.DataQualityError):
+        jobs.check_inputs(t, {"integrity": orphaned[:1]})
+    jobs.check_inputs(t, {"integrity": clean})
