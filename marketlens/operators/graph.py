@@ -40,7 +40,11 @@ def product_components(items: DataFrame, max_rounds: int = 500) -> DataFrame:
         .unionByName(star.select(F.col("hub").alias("a"), F.col("product_id").alias("b")))
         .distinct()
     )
-    labels = cut_lineage(edges.select("product_id").distinct().withColumn("label", F.col("product_id")))
+    products = edges.select("product_id").distinct()
+    # Products never bought with another one keep their own label; only linked
+    # products take part in the rounds.
+    linked = links.select(F.col("a").alias("product_id")).distinct()
+    labels = cut_lineage(linked.withColumn("label", F.col("product_id")))
     for _ in range(max_rounds):
         reached = (
             links.join(labels.select(F.col("product_id").alias("b"), "label"), "b")
@@ -64,6 +68,8 @@ def product_components(items: DataFrame, max_rounds: int = 500) -> DataFrame:
         changed = watch.get["changed"] or 0
         labels = new_labels.select("product_id", "label")
         if changed == 0:
+            alone = products.join(labels, "product_id", "left_anti").withColumn("label", F.col("product_id"))
+            labels = labels.unionByName(alone)
             sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
             return labels.join(sizes, "label").select(
                 "product_id", F.col("label").alias("component"), "size"
