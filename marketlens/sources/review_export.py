@@ -63,7 +63,11 @@ def split_file_lines(files: DataFrame) -> DataFrame:
 
 
 def read_export_files(spark, path: str) -> DataFrame:
-    """(file_name, line_no, line) of the raw review CSV export files at ``path``."""
+    """(file_name, line_no, line) of the raw review CSV export files at ``path``.
+
+    Numbering lines needs each file read whole by one task, which suits export files
+    of ordinary size; very large exports are better landed as line tables.
+    """
     return split_file_lines(spark.read.format("text").option("wholetext", True).load(path))
 
 
