@@ -161,7 +161,9 @@ def read_archives(archives: DataFrame, folder: str, range_bytes: int = 16 << 20)
 
     starts = archives.select("path", "bytes", F.explode(F.expr(f"sequence(0L, bytes - 1, {range_bytes}L)")).alias("start"))
     ranges = starts.select("path", "start", F.least(F.col("start") + range_bytes, "bytes").alias("stop"))
-    return ranges.repartition("path", "start").mapInArrow(read_batches, RECORD_SCHEMA)
+    # One task per range: the rows are tiny, so their number must not follow their size.
+    tasks = archives.agg(F.sum(F.ceil(F.col("bytes") / range_bytes))).first()[0] or 1
+    return ranges.repartition(int(tasks)).mapInArrow(read_batches, RECORD_SCHEMA)
 
 
 def run_archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
