@@ -20,9 +20,10 @@ from marketlens.llm.components import connected_components
 from marketlens.llm.copies import equal_groups
 from marketlens.session import cut_lineage
 
-RADII = (1.0, 0.5, 0.25, 0.125)
+RADII = (0.5, 0.25, 0.125)  # below the cells; wider nodes can't be told apart in many dimensions
 SLACK = 1e-9  # for rounding in bounds; never in the comparison itself
 TILE = 1024
+FIRST = 256  # centres tried at once
 
 
 def pack_vectors(vectors: DataFrame) -> DataFrame:
@@ -62,10 +63,14 @@ def cover_levels(points: np.ndarray) -> np.ndarray:
         order = np.argsort(parents, kind="stable")
         for members in np.split(order, np.flatnonzero(np.diff(parents[order])) + 1):
             while len(members):
-                near = distances(points[members[:1]], points[members])[0] <= radius
-                near[0] = True
-                levels[level, members[near]] = members[0]
-                members = members[~near]
+                near = distances(points[members[:FIRST]], points[members]) <= radius
+                free = np.ones(len(members), bool)
+                for i in range(len(near)):
+                    if free[i]:
+                        near[i, i] = True
+                        levels[level, members[near[i] & free]] = members[i]
+                        free &= ~near[i]
+                members = members[free]
         parents = levels[level]
     return levels
 
@@ -87,13 +92,19 @@ class Links:
                     self.compare(i[at : at + TILE], j[to : to + TILE])
             return
         nodes_i, nodes_j = self.nodes(self.a, i, level), self.nodes(self.b, j, level)
-        radius_j = np.array([r for _, _, r in nodes_j])
-        centres_j = self.b["points"][[c for c, _, _ in nodes_j]]
+        (centres_i, radius_i), (centres_j, radius_j) = (
+            (side["points"][[n[0] for n in nodes]].astype("f4"), np.array([n[2] for n in nodes]))
+            for side, nodes in ((self.a, nodes_i), (self.b, nodes_j))
+        )
         for at in range(0, len(nodes_i), TILE):
-            some = nodes_i[at : at + TILE]
-            apart = distances(self.a["points"][[c for c, _, _ in some]], centres_j)
-            for p, q in np.argwhere(apart <= np.array([r for _, _, r in some])[:, None] + radius_j + self.reach):
-                self.visit(some[p][1], nodes_j[q][1], level + 1)
+            # Centres too far apart for any two nodes go first; what is left has its own bound.
+            cosine = centres_i[at : at + TILE] @ centres_j.T
+            bound = lambda radii: 1 - np.minimum(radii + self.reach, 2) ** 2 / 2 - 1e-5
+            p, q = np.nonzero(cosine >= bound(radius_i[at : at + TILE].max() + radius_j.max()))
+            near = cosine[p, q] >= bound(radius_i[at + p] + radius_j[q])
+            for p, q in zip(at + p[near], q[near]):
+                if p != q or not self.same or len(nodes_i[p][1]) > 1:
+                    self.visit(nodes_i[p][1], nodes_j[q][1], level + 1)
 
     @staticmethod
     def nodes(side, members, level):
