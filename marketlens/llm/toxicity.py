@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from functools import lru_cache
 
 import numpy as np
@@ -60,12 +61,29 @@ def misspelled(word: str, trie: dict, edits: int = 1) -> str | None:
     return None
 
 
+class Speller:
+    """Finds misspelled terms; words that share neither half of any term are passed over at once."""
+
+    def __init__(self, terms):
+        terms = [t for t in terms if len(t) >= MIN_FUZZY]
+        self.trie = trie_of(terms)
+        # One edit leaves the first or the second half of a term as it is.
+        self.heads, self.tails = {t[: len(t) // 2] for t in terms}, {t[len(t) // 2 :] for t in terms}
+        self.head_sizes, self.tail_sizes = sorted({*map(len, self.heads)}), sorted({*map(len, self.tails)})
+
+    def __call__(self, word: str) -> bool:
+        if not MIN_FUZZY <= len(word) <= 40:
+            return False
+        half = any(word[:n] in self.heads for n in self.head_sizes) or any(word[-n:] in self.tails for n in self.tail_sizes)
+        return half and misspelled(word, self.trie) is not None
+
+
 class Lexicon(dict):
     """Maps each word to the kind of hit it is, 0 for none; remembers recent words."""
 
     def __init__(self, words, stems, clean, remembered: int = 400_000):
         self.words, self.stems, self.clean = frozenset(words), frozenset(stems), frozenset(clean)
-        self.trie, self.remembered = trie_of(w for w in words if len(w) >= MIN_FUZZY), remembered
+        self.speller, self.remembered = Speller(words), remembered
 
     def __missing__(self, word: str) -> int:
         kind = 0
@@ -73,7 +91,7 @@ class Lexicon(dict):
             kind = EXACT
         elif any(word[:n] in self.stems for n in STEMS):
             kind = STEM
-        elif MIN_FUZZY <= len(word) <= 40 and word not in self.clean and misspelled(word, self.trie):
+        elif word not in self.clean and self.speller(word):
             kind = MISSPELLED
         if len(self) >= self.remembered:
             self.clear()
@@ -98,17 +116,21 @@ class Lexicon(dict):
 
 
 def forms(docs: DataFrame) -> DataFrame:
-    """Distinct words of every text, and their stems as ``stem*``: doc_id, toxic, form."""
+    """Words of all texts, and their stems as ``stem*``, with the numbers of toxic and clean documents that use them."""
 
-    def split(batches):
+    def count(batches):
         for batch in batches:
-            for doc_id, toxic, text in zip(*(batch[c] for c in ("doc_id", "toxic", "text"))):
+            counts = Counter(), Counter()
+            for toxic, text in zip(batch["toxic"].to_pylist(), batch["text"]):
                 words = set(TOKEN.findall((text.as_py() or "").lower())) - QUOTES
-                stems = {f"{w[:n]}*" for w in words for n in STEMS if len(w) > n}
-                found = pa.array([*words, *stems], pa.string())
-                yield pa.RecordBatch.from_arrays([pa.array([toxic.as_py()] * len(found), pa.int32()), found], ["toxic", "form"])
+                counts[toxic].update(words)
+                counts[toxic].update({f"{w[:n]}*" for w in words for n in STEMS if len(w) > n})
+            found = list(counts[0].keys() | counts[1].keys())
+            columns = [pa.array(found, pa.string()), *(pa.array([c[f] for f in found], pa.int64()) for c in counts)]
+            yield pa.RecordBatch.from_arrays(columns, ["form", "clean", "toxic"])
 
-    return docs.select("doc_id", "toxic", "text").mapInArrow(split, "toxic int, form string")
+    counts = docs.select("toxic", "text").mapInArrow(count, "form string, clean long, toxic long")
+    return counts.groupBy("form").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int = 30) -> list[float]:
@@ -142,33 +164,33 @@ def _lexicon(*terms) -> Lexicon:
     return Lexicon(*terms)
 
 
-def train(labelled: DataFrame, max_docs: int = 20_000, max_terms: int = 2_000, min_docs: int = 8, min_odds: float = 3.0) -> dict:
-    """Learns lexicon and weights from ``labelled`` (doc_id, text, toxic).
+def train(docs: DataFrame, labels: DataFrame, max_docs: int = 10_000, max_terms: int = 2_000, min_docs: int = 8, min_odds: float = 3.0) -> dict:
+    """Learns lexicon and weights from ``docs`` (doc_id, text) by ``labels`` (doc_id, toxic).
 
     Learning uses a seeded sample of at most ``max_docs`` labelled documents, one of each
     exact text, and keeps the ``max_terms`` most frequent terms.  Rows without a label are
-    left out.  Without any toxic document every score is the share of toxic ones, 0.
+    left out.  Without any toxic document all scores are low.
     """
-    sample = labelled.where("toxic IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
+    chosen = labels.where("toxic IN (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
+    chosen = F.broadcast(chosen.select(F.col("doc_id").alias("id"), F.col("toxic").cast("int").alias("toxic")))  # max_docs rows
+    sample = docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("id")).drop("id")
     sample = sample.dropDuplicates(["text"]).persist()
     totals = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
-    counts = forms(sample).groupBy("form").agg(
-        F.count(F.when(F.col("toxic") == 1, 1)).alias("toxic"), F.count(F.when(F.col("toxic") == 0, 1)).alias("clean")
-    ).persist()
+    counts = forms(sample).persist()
     odds = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
     terms = counts.where((F.col("toxic") >= min_docs) & (odds >= min_odds)).orderBy(F.desc("toxic"), "form").limit(max_terms)
     terms = [r.form for r in terms.collect()]
     words = tuple(t for t in terms if not t.endswith("*"))
     stems = tuple(t[:-1] for t in terms if t.endswith("*"))
-    trie = trie_of(w for w in words if len(w) >= MIN_FUZZY)
+    speller = Speller(words)
 
     def neighbours(batches):
         for batch in batches:
-            yield batch.filter(pa.array([bool(misspelled(f.as_py(), trie)) for f in batch["form"]], pa.bool_()))
+            yield batch.filter(pa.array([speller(f.as_py()) for f in batch["form"]], pa.bool_()))
 
     # Clean words one edit away from a term are few: a term has a bounded number of neighbours.
-    near = counts.where((F.col("clean") > 0) & ~F.col("form").endswith("*") & F.length("form").between(MIN_FUZZY, 40))
+    near = counts.where((F.col("clean") > 0) & ~F.col("form").endswith("*"))
     near = [r.form for r in near.select("form").mapInArrow(neighbours, "form string").collect()]
     lexicon = {"words": words, "stems": stems, "clean": tuple(set(near) - set(words))}
     rows = with_features(sample, lexicon).join(sample.select("doc_id", "toxic"), "doc_id").select("features", "toxic").collect()
@@ -193,9 +215,8 @@ def held_out(doc_id: str = "doc_id", folds: int = 5) -> Column:
 
 
 def train_on_labels(docs: DataFrame, labels: DataFrame, **options) -> dict:
-    """The model learned from the labelled documents outside the held-out fold."""
-    known = labels.where(~held_out()).select(F.col("doc_id").alias("id"), "toxic")
-    return train(docs.select("doc_id", "text").join(known, F.col("doc_id") == F.col("id")).drop("id"), **options)
+    """The model learned from the labels outside the held-out fold."""
+    return train(docs, labels.where(~held_out()), **options)
 
 
 def run_toxicity(spark: SparkSession, folder: str) -> DataFrame:

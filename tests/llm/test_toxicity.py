@@ -42,8 +42,7 @@ def test_held_out_documents_are_told_apart(spark):
     assert (predicted[toxic == 0] == 0).mean() > 0.98
 
 
-@pytest.mark.parametrize("labels", [[], [0], [None]])
-def test_nothing_to_learn_from(documents, labels):
-    labelled = documents(["a b c"] * len(labels) or [""]).selectExpr("*", f"{labels[0] if labels and labels[0] is not None else 'cast(NULL AS int)'} AS toxic")
-    model = train(labelled if labels else labelled.where("false"))
+@pytest.mark.parametrize("labels", [[], [(0, 0)], [(0, None)]])
+def test_nothing_to_learn_from(spark, documents, labels):
+    model = train(documents(["a b c"]), spark.createDataFrame(labels, "doc_id long, toxic int"))
     assert all(0 <= r.score < 0.5 for r in score(documents(["", None, "a b"]), model).collect())
