@@ -167,14 +167,17 @@ def _lexicon(*terms) -> Lexicon:
 def train(docs: DataFrame, labels: DataFrame, max_docs: int = 10_000, max_terms: int = 2_000, min_docs: int = 8, min_odds: float = 3.0) -> dict:
     """Learns lexicon and weights from ``docs`` (doc_id, text) by ``labels`` (doc_id, toxic).
 
-    Learning uses a seeded sample of at most ``max_docs`` labelled documents, one of each
-    exact text, and keeps the ``max_terms`` most frequent terms.  Rows without a label are
+    Learning uses a seeded sample of at most ``max_docs`` labelled documents, one of
+    those that begin or end alike, and keeps the ``max_terms`` most frequent terms.  Rows without a label are
     left out.  Without any toxic document all scores are low.
     """
     chosen = labels.where("toxic IN (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
     chosen = F.broadcast(chosen.select(F.col("doc_id").alias("id"), F.col("toxic").cast("int").alias("toxic")))  # max_docs rows
     sample = docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("id")).drop("id")
-    sample = sample.dropDuplicates(["text"]).persist()
+    # Near copies would make terms of all their words; most share their first or last characters.
+    for end in (F.left("text", F.lit(200)), F.right("text", F.lit(200))):
+        sample = sample.withColumn("end", end).dropDuplicates(["end"]).drop("end")
+    sample = sample.persist()
     totals = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
     counts = forms(sample).persist()
