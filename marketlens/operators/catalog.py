@@ -26,8 +26,7 @@ def _lines_with_category(items: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _names(category_names: DataFrame) -> DataFrame:
-    # The lookup is a fixed list of a few dozen categories, so it is broadcast.
-    return F.broadcast(category_names.select(CATEGORY, "product_category_name_english"))
+    return category_names.select(CATEGORY, "product_category_name_english")
 
 
 def untranslated_categories(products: DataFrame, category_names: DataFrame) -> DataFrame:
@@ -138,7 +137,9 @@ def top_products_per_category(items: DataFrame, products: DataFrame, n: int = 3)
         .agg(F.count(F.lit(1)).alias("orders"))
     )
     ranked = rank_within_groups(counts, [CATEGORY], [F.col("orders").desc(), F.col("product_id").asc()], "rank")
-    return ranked.where(F.col("rank") <= n).select(CATEGORY, "rank", "product_id", "orders")
+    return ranked.where(F.col("rank") <= n).select(
+        CATEGORY, F.col("rank").cast("int").alias("rank"), "product_id", "orders"
+    )
 
 
 def run_top_products_per_category(spark, data_dir: str) -> DataFrame:

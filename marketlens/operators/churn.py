@@ -129,7 +129,7 @@ FROM shop_customers c LEFT JOIN last l ON c.customer_unique_id = l.customer_uniq
 """
 
 
-def _person_records(customers: DataFrame, orders: DataFrame, status: str, *extra: str) -> DataFrame:
+def person_records(customers: DataFrame, orders: DataFrame, status: str, *extra: str) -> DataFrame:
     """Per person (and ``extra`` columns): customer records and last delivered purchase.
 
     Orders are first reduced to one latest purchase per customer record; every
@@ -159,7 +159,7 @@ def churn_summary(
     a status without records has no row.
     """
     cutoff = churn_cutoff(as_of, lookback_days)
-    per_person = _person_records(customers, orders, status)
+    per_person = person_records(customers, orders, status)
     return (
         per_person.groupBy(status_label(churn_flag("last_purchase_date", cutoff)).alias("status"))
         .agg(F.sum("records").cast("long").alias("customer_count"))
@@ -194,7 +194,7 @@ def churn_by_state(
 ) -> DataFrame:
     """Customer records per (customer_state, status), statuses as in ``churn_summary``."""
     cutoff = churn_cutoff(as_of, lookback_days)
-    per_state = _person_records(customers, orders, status, "customer_state")
+    per_state = person_records(customers, orders, status, "customer_state")
     # A person's rows here are one per state they used, so this window is small.
     person_last = F.max("last_purchase_date").over(Window.partitionBy(PERSON))
     labelled = per_state.select(

@@ -189,6 +189,7 @@ def person_order_sequence(customers: DataFrame, orders: DataFrame) -> DataFrame:
         .agg(F.min("order_purchase_timestamp").alias("order_purchase_timestamp"))
     )
     ranked = rank_within_groups(per_order, [PERSON], ["order_purchase_timestamp", "order_id"], "seq")
+    ranked = ranked.withColumn("seq", F.col("seq").cast("int"))
     previous = ranked.select(
         PERSON, (F.col("seq") + 1).alias("seq"), F.col("order_purchase_timestamp").alias("_prev")
     )

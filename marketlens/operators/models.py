@@ -189,8 +189,7 @@ def review_score_model(
     test = examples.where(F.col("purchased") >= lit_ntz(split))
     pipeline = Pipeline(
         stages=[
-            VectorAssembler(inputCols=REVIEW_MODEL_FEATURES, outputCol="_raw", handleInvalid="keep"),
-            StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
+            VectorAssembler(inputCols=REVIEW_MODEL_FEATURES, outputCol="features", handleInvalid="keep"),
             LogisticRegression(labelCol="low", featuresCol="features", weightCol="weight", maxIter=100),
         ]
     )
@@ -341,8 +340,7 @@ def churn_model(
     score = churn_features(customers, orders, items, as_of, horizon_days)
     pipeline = Pipeline(
         stages=[
-            VectorAssembler(inputCols=CHURN_FEATURES, outputCol="_raw"),
-            StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
+            VectorAssembler(inputCols=CHURN_FEATURES, outputCol="features"),
             LogisticRegression(labelCol="churned", weightCol="weight", maxIter=50),
         ]
     )

@@ -66,5 +66,5 @@ def rank_within_groups(
     )
     ranked = _null_safe_join(tagged, offsets, ["_task", *groups])
     return ranked.withColumn(
-        rank_col, (F.col("_pos") - F.col("_first") + F.col("_before") + 1).cast("int")
+        rank_col, F.col("_pos") - F.col("_first") + F.col("_before") + 1
     ).drop("_id", "_task", "_pos", "_first", "_before")

@@ -32,6 +32,14 @@ def file_stream(
     return reader.load(folder)
 
 
+def table_stream(spark: SparkSession, folder: str, table: str, schema: T.StructType) -> DataFrame:
+    """Rows of one Parquet table as a stream, whether it is a single file or a folder of files.
+
+    A plain path would have to be a folder; a pattern that matches just the table may be either.
+    """
+    return file_stream(spark, f"{folder}/{{{table}.parquet}}", schema)
+
+
 def csv_file_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Lines of the raw CSV export files that land in ``folder``, as
     (file_name, line_no, line) with 1-based line numbers.

@@ -36,11 +36,11 @@ def test_step_matches_reference_sql(spark, dataset, name):
     assert_same(run(spark, folder), con, sql)
 
 
-def test_stepwise_churn_equals_tuned(spark, dataset):
+def test_flagged_counts_equal_the_churn_job(spark, dataset):
     folder, _ = dataset
     t = ShopTables(spark, folder)
     for as_of, days in [("2018-08-29", 30), ("2018-03-01", 90), ("2017-06-15", 7)]:
-        a = sorted(rows_of_spark(steps.churn_summary_stepwise(t.customers(), t.orders(), as_of, days)))
+        a = sorted(rows_of_spark(steps.flagged_record_counts(t.customers(), t.orders(), as_of, days).select("customer_count", "status")))
         b = sorted(rows_of_spark(churn.churn_summary(t.customers(), t.orders(), as_of, days)))
         assert a == b
 

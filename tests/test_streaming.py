@@ -189,3 +189,21 @@ def test_ingest_raw_csv_files(spark, odd):
     got = jobs.read_ingested_reviews(spark, f"{scratch}/ingest").drop("file_name")
     expected = rx.clean_reviews(rx.classify_records(lines)).drop("file_name")
     assert sorted(rows_of_spark(got), key=repr) == sorted(rows_of_spark(expected), key=repr)
+
+
+def test_streams_read_tables_stored_as_folders(spark, small, tmp_path):
+    """A table written as several files gives the same stream results as one file."""
+    folder, _ = small
+    for table in ("shop_orders", "order_items", "order_reviews", "products", "review_export_lines"):
+        rows = spark.read.parquet(f"{folder}/{table}.parquet")
+        parts = 1 if table == "review_export_lines" else 3
+        rows.repartition(parts).write.parquet(f"{tmp_path}/{table}.parquet")
+    for run in (
+        jobs.run_stream_sales_and_freight,
+        jobs.run_stream_review_score_by_category,
+        jobs.run_stream_hourly_order_counts,
+        jobs.run_stream_dedupe_orders,
+    ):
+        one, many = run(spark, folder), run(spark, str(tmp_path))
+        assert one.count() == many.count() > 0
+    assert jobs.run_ingest_review_exports_stream(spark, str(tmp_path)).count() > 0
