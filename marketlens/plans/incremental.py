@@ -1,20 +1,19 @@
-"""Keep the sales and freight table current by merging daily batches of order lines.
-
-The stored table keeps, per (order, product, seller, customer, status), the sums and
-non-NULL counts of price and freight, so a batch merges by adding its own sums and
-counts; the means follow.  A ledger of applied batch days is committed in the same
-snapshot as the table, so a rerun skips applied days and a run stopped between
-commits resumes without counting any line twice.  Batches are the item rows of one
-calendar day of ``shipping_limit_date``, in date order, with undated rows last.
-Several pending days may be merged in one commit: sums are associative, so the
-table equals the one built by merging them one by one.
+"""Keep the sales and freight table current as order lines and orders arrive.
+
+The stored table keeps, per shipping day and (order, product, seller, customer, status),
+the sums and non-NULL counts of price and freight; the public table adds up the days.
+A ledger holds a fingerprint of the lines merged for each day, and of the orders of each
+purchase day.  A run works out again, as a whole, the days whose lines have changed since,
+and those with lines of an order from a changed purchase day, so lines and orders count
+however late they arrive, and none counts twice.  Other days are neither read again for
+their sums nor rewritten.  Ledger and sums are committed together: a run stopped between
+commits resumes with the days still to do.
 """
 
 from __future__ import annotations
 
 import argparse
 import sys
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,36 +24,43 @@ from marketlens.sources.snapshots import SnapshotTable
 from marketlens.sources.tables import ShopTables
 
 UNDATED = "undated"
-_SUMS = ["sum_price", "n_price", "sum_freight", "n_freight"]
+LINE_COLUMNS = ["order_id", "product_id", "seller_id", "price", "freight_value"]
+ORDER_COLUMNS = ["order_id", "customer_id", "order_status"]
+LEDGER_SCHEMA = "source string, day string, fingerprint string, version long"
 
 
 def batch_day(col: str = "shipping_limit_date"):
-    """The batch id of an item row: its shipping day, or ``UNDATED``."""
+    """The batch id of a row: the day of ``col``, or ``UNDATED``."""
     return F.coalesce(F.date_format(F.col(col), "yyyy-MM-dd"), F.lit(UNDATED))
 
 
-def batch_filter(batches: list[str]):
-    """Rows of the given batch days.  A range on ``shipping_limit_date`` comes first
-    so the scan can skip files and row groups outside the days; the exact day test
-    follows."""
+def batch_filter(batches: list[str], col: str = "shipping_limit_date"):
+    """Rows of the given batch days.  A range on ``col`` comes first so the scan can
+    skip files and row groups outside the days; the exact day test follows."""
     days = sorted(b for b in batches if b != UNDATED)
     cond = F.lit(False)
     if days:
         first = F.lit(days[0]).cast("timestamp_ntz")
         after_last = F.date_add(F.lit(days[-1]).cast("date"), 1).cast("timestamp_ntz")
-        ts = F.col("shipping_limit_date")
-        cond = (ts >= first) & (ts < after_last) & batch_day().isin(*days)
+        ts = F.col(col)
+        cond = (ts >= first) & (ts < after_last) & batch_day(col).isin(*days)
     if UNDATED in batches:
-        cond = cond | F.col("shipping_limit_date").isNull()
+        cond = cond | F.col(col).isNull()
     return cond
 
 
+def day_fingerprints(rows: DataFrame, col: str, columns: list[str]) -> dict[str, str]:
+    """Per day of ``col``, the number of rows and the sum of their hashes."""
+    nulls = [F.col(c).isNull() for c in columns]
+    hashes = F.sum(F.xxhash64(*columns, *nulls).cast("decimal(28,0)"))
+    days = rows.groupBy(batch_day(col).alias("day")).agg(F.count(F.lit(1)).alias("n"), hashes.alias("hashes"))
+    return {r["day"]: f"{r['n']}:{r['hashes']}" for r in days.collect()}
+
+
 def batch_sums(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """Per sales key: sums and non-NULL counts of price and freight."""
-    pairs = items.select("order_id", "product_id", "seller_id", "price", "freight_value").join(
-        orders.select("order_id", "customer_id", "order_status"), "order_id"
-    )
-    return pairs.groupBy(*SALES_KEYS).agg(
+    """Per shipping day and sales key: sums and non-NULL counts of price and freight."""
+    pairs = items.select(batch_day().alias("day"), *LINE_COLUMNS).join(orders.select(*ORDER_COLUMNS), "order_id")
+    return pairs.groupBy("day", *SALES_KEYS).agg(
         F.sum("price").alias("sum_price"),
         F.count("price").alias("n_price"),
         F.sum("freight_value").alias("sum_freight"),
@@ -62,32 +68,14 @@ def batch_sums(items: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def merge_sums(stored: DataFrame, delta: DataFrame) -> DataFrame:
-    """Add ``delta``'s sums to ``stored`` by key; NULL keys match NULL keys."""
-    left = stored.select(*[F.col(c).alias(f"_s_{c}") for c in SALES_KEYS + _SUMS])
-    cond = reduce(lambda a, b: a & b, [F.col(f"_s_{k}").eqNullSafe(F.col(k)) for k in SALES_KEYS])
-    joined = left.join(delta, cond, "full_outer")
-    # Counts are never NULL on a side that is present.
-    has_stored = F.col("_s_n_price").isNotNull()
-
-    def plus(c: str):
-        a, b = F.col(f"_s_{c}"), F.col(c)
-        if c.startswith("n_"):
-            return (F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))).alias(c)
-        return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(a + b).alias(c)
-
-    keys = [F.when(has_stored, F.col(f"_s_{k}")).otherwise(F.col(k)).alias(k) for k in SALES_KEYS]
-    return joined.select(*keys, *[plus(c) for c in _SUMS])
-
-
 def sales_view(sums: DataFrame) -> DataFrame:
-    """The public sales and freight columns from stored sums and counts."""
-    return sums.select(
-        *SALES_KEYS,
-        F.when(F.col("n_price") > 0, F.col("sum_price")).alias("total_sales"),
-        F.when(F.col("n_freight") > 0, F.col("sum_freight")).alias("total_freight"),
-        F.when(F.col("n_price") > 0, F.col("sum_price") / F.col("n_price")).alias("avg_sales"),
-        F.when(F.col("n_freight") > 0, F.col("sum_freight") / F.col("n_freight")).alias("avg_freight"),
+    """The public sales and freight columns from the sums and counts of all days."""
+    # A sum without non-NULL values is NULL, and so is the mean.
+    return sums.groupBy(*SALES_KEYS).agg(
+        F.sum("sum_price").alias("total_sales"),
+        F.sum("sum_freight").alias("total_freight"),
+        F.try_divide(F.sum("sum_price"), F.sum("n_price")).alias("avg_sales"),
+        F.try_divide(F.sum("sum_freight"), F.sum("n_freight")).alias("avg_freight"),
     )
 
 
@@ -97,46 +85,64 @@ class IncrementalSales:
     def __init__(self, root: str):
         self.table = SnapshotTable(root)
 
-    def applied(self, spark: SparkSession) -> set[str]:
-        ledger = self.table.read(spark, "batches")
-        return set() if ledger is None else {r["batch"] for r in ledger.collect()}
-
-    def pending(self, spark: SparkSession, items: DataFrame) -> list[str]:
-        """Batch days present in ``items`` and not applied yet, in apply order."""
-        days = [r["batch"] for r in items.select(batch_day().alias("batch")).distinct().collect()]
-        done = self.applied(spark)
-        todo = sorted(d for d in days if d not in done and d != UNDATED)
-        if UNDATED in days and UNDATED not in done:
-            todo.append(UNDATED)
-        return todo
+    def ledger(self, spark: SparkSession) -> dict[tuple[str, str], tuple[str | None, int | None]]:
+        """By ('lines' or 'orders', day): the fingerprint merged, NULL when out of date,
+        and for lines the version that holds the day's sums."""
+        rows = self.table.read(spark, "ledger")
+        return {} if rows is None else {(r[0], r[1]): (r[2], r[3]) for r in rows.collect()}
+
+    def _plan(self, items: DataFrame, orders: DataFrame):
+        """The days to merge, in order, with their fingerprints, and the ledger to start from."""
+        ledger = self.ledger(items.sparkSession)
+        lines = day_fingerprints(items, "shipping_limit_date", LINE_COLUMNS)
+        purchases = day_fingerprints(orders, "order_purchase_timestamp", ORDER_COLUMNS)
+        todo = {day for day, mark in lines.items() if ledger.get(("lines", day), (None,))[0] != mark}
+        changed = [day for day, mark in purchases.items() if ledger.get(("orders", day), (None,))[0] != mark]
+        if ledger and changed:
+            touched = orders.where(batch_filter(changed, "order_purchase_timestamp")).select("order_id")
+            days = items.join(touched, "order_id", "left_semi").select(batch_day().alias("day")).distinct()
+            todo |= {r["day"] for r in days.collect()}
+        for day in todo:
+            if ("lines", day) in ledger:
+                ledger["lines", day] = (None, ledger["lines", day][1])
+        ledger |= {("orders", day): (purchases[day], None) for day in changed}
+        return {day: lines[day] for day in sorted(todo, key=lambda d: (d == UNDATED, d))}, ledger
+
+    def pending(self, items: DataFrame, orders: DataFrame) -> list[str]:
+        """Shipping days whose lines or orders are not merged as they are now, in apply order."""
+        return list(self._plan(items, orders)[0])
 
     def apply(
         self, items: DataFrame, orders: DataFrame, batches_per_commit: int = 64, stop_after: int | None = None
     ) -> int:
-        """Merge every pending batch; returns the number of commits made.
+        """Merge every pending day of the whole tables; returns the number of commits made.
 
-        ``stop_after`` ends the run after that many commits (to resume later).
+        A day without any line in ``items`` stays as it was merged.  ``stop_after`` ends
+        the run after that many commits (to resume later).
         """
         spark = items.sparkSession
-        todo = self.pending(spark, items)
+        todo, ledger = self._plan(items, orders)
+        days = list(todo)
         commits = 0
-        for start in range(0, len(todo), batches_per_commit):
+        for start in range(0, len(days), batches_per_commit):
             if stop_after is not None and commits >= stop_after:
                 break
-            chunk = todo[start : start + batches_per_commit]
-            delta = batch_sums(items.where(batch_filter(chunk)), orders)
-            stored = self.table.read(spark)
-            merged = delta if stored is None else merge_sums(stored, delta)
-            ledger = spark.createDataFrame([(b,) for b in sorted(self.applied(spark) | set(chunk))], "batch string")
-            self.table.commit({"data": merged, "batches": ledger})
+            chunk = days[start : start + batches_per_commit]
+            version = (self.table.latest(spark) or 0) + 1
+            ledger |= {("lines", day): (todo[day], version) for day in chunk}
+            sums = batch_sums(items.where(batch_filter(chunk)), orders).withColumn("version", F.lit(version).cast("long"))
+            marks = spark.createDataFrame([(*key, *mark) for key, mark in ledger.items()], LEDGER_SCHEMA)
+            self.table.commit({"data": sums, "ledger": marks}, version)
             commits += 1
         return commits
 
     def current(self, spark: SparkSession) -> DataFrame:
-        stored = self.table.read(spark)
-        if stored is None:
+        ledger = self.table.read(spark, "ledger")
+        if ledger is None:
             raise LookupError("no batch has been applied yet")
-        return sales_view(stored)
+        days = ledger.where("source = 'lines'").select("day", "version")
+        versions = [r["version"] for r in days.select("version").distinct().collect()]
+        return sales_view(self.table.read_versions(spark, versions).join(days, ["day", "version"], "left_semi"))
 
 
 def run_incremental_sales_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

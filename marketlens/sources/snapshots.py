@@ -54,6 +54,10 @@ class SnapshotTable:
             return None
         return spark.read.parquet(f"{self._version_path(version)}/{part}")
 
+    def read_versions(self, spark: SparkSession, versions: list[int], part: str = "data") -> DataFrame:
+        """The rows of several snapshots together."""
+        return spark.read.parquet(*[f"{self._version_path(v)}/{part}" for v in versions])
+
     def commit(self, parts: dict[str, DataFrame], version: int | None = None) -> int:
         """Write ``parts`` (name -> rows) as snapshot ``version`` (default: next)."""
         spark = next(iter(parts.values())).sparkSession

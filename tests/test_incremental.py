@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from marketlens.operators.sales import SALES_AND_FREIGHT_SQL
 from marketlens.plans.incremental import IncrementalSales
 from marketlens.session import run_folder
@@ -20,9 +23,44 @@ def test_batches_resume_and_repeat(spark):
     # Stop after two commits, then resume with another commit size.
     assert store.apply(items, orders, batches_per_commit=50, stop_after=2) == 2
     store.apply(items, orders, batches_per_commit=200)
-    assert store.pending(spark, items) == []
+    assert store.pending(items, orders) == []
     con = duck_for(folder)
     assert_same(store.current(spark), con, SALES_AND_FREIGHT_SQL)
     before = sorted(rows_of_spark(store.current(spark)), key=repr)
     assert store.apply(items, orders) == 0
     assert sorted(rows_of_spark(store.current(spark)), key=repr) == before
+
+
+def test_late_lines_and_late_orders_count(spark):
+    """Lines of a merged day, undated lines and orders that arrive later all count, once."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    t = ShopTables(spark, folder)
+    items, orders = t.items(), t.orders()
+    store = IncrementalSales(run_folder(spark, "incremental_late"))
+    early = F.abs(F.xxhash64("order_id", "order_item_id")) % 2 == 0
+    known = F.abs(F.xxhash64("order_id")) % 3 > 0
+    assert items.where(early & F.col("shipping_limit_date").isNull()).count() > 0
+    assert items.where(~early & F.col("shipping_limit_date").isNull()).count() > 0
+    assert store.apply(items.where(early), orders.where(known)) > 0
+    assert store.apply(items, orders.where(known)) > 0
+    assert store.apply(items, orders, stop_after=1) == 1
+    store.apply(items, orders)
+    assert_same(store.current(spark), duck_for(folder), SALES_AND_FREIGHT_SQL)
+    assert store.apply(items, orders) == 0
+
+
+def test_a_late_line_touches_only_its_day(spark):
+    schema = "order_id string, order_item_id int, product_id string, seller_id string, shipping_limit_date timestamp_ntz, price double, freight_value double"
+    day = dt.datetime(2018, 1, 1)
+    rows = [(f"o{i}", 1, "p", "s", day + dt.timedelta(days=i), 2.0, None) for i in range(5)]
+    orders = spark.createDataFrame(
+        [(f"o{i}", "c", "delivered", day) for i in range(5)],
+        "order_id string, customer_id string, order_status string, order_purchase_timestamp timestamp_ntz",
+    )
+    store = IncrementalSales(run_folder(spark, "incremental_day"))
+    store.apply(spark.createDataFrame(rows, schema), orders)
+    more = spark.createDataFrame([*rows, ("o3", 2, "p", "s", day + dt.timedelta(days=3), 5.0, None)], schema)
+    assert store.pending(more, orders) == ["2018-01-04"]
+    assert store.apply(more, orders) == 1
+    got = {r["order_id"]: (r["total_sales"], r["avg_sales"], r["avg_freight"]) for r in store.current(spark).collect()}
+    assert got == {f"o{i}": (7.0, 3.5, None) if i == 3 else (2.0, 2.0, None) for i in range(5)}
