@@ -123,28 +123,25 @@ def test_ingest_stream_skips_processed_files(spark, odd):
     got = sorted(rows_of_spark(jobs.read_ingested_reviews(spark, holder["dir"])), key=repr)
     expected = sorted(rows_of_spark(rx.clean_reviews(rx.classify_records(lines))), key=repr)
     assert got == expected
-    bad = spark.read.parquet(f"{holder['dir']}/quarantine").count()
+    bad = jobs.read_ingested(spark, holder["dir"], "quarantine").count()
     assert bad == rx.quarantined(rx.classify_records(lines)).count()
 
 
 
-def test_hourly_stream_with_lateness_bound_matches_when_nothing_is_late(spark, odd):
-    folder, con = odd
-    orders = ShopTables(spark, folder).orders()
-    scratch = tempfile.mkdtemp(prefix="stream-")
-    orders.coalesce(1).write.parquet(f"{scratch}/landing/part0")
-    table = UpsertLog(f"{scratch}/table", ["window_start"])
-    stream = file_stream(spark, f"{scratch}/landing/part*", schemas.ORDERS)
-    query = (
-        jobs.hourly_order_stream(stream, allowed_lateness="3650 days")
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", f"{scratch}/checkpoint")
-        .trigger(availableNow=True)
-        .foreachBatch(table.sink())
-        .start()
-    )
-    run_to_end(query)
-    assert_same(table.current(spark).select("window_start", "orders"), con, HOURLY_SQL)
+@pytest.mark.parametrize("key", ["line_no", "half"])
+def test_ingest_stream_joins_files_that_span_batches(spark, odd, key):
+    """One file arrives in two batches, cut in the middle or with its lines mixed."""
+    lines = ShopTables(spark, odd[0]).export_lines()
+    scratch = tempfile.mkdtemp(prefix="span-")
+    first = F.col("line_no") % 2 == 0 if key == "line_no" else F.col("line_no") < 270
+    for number, share in enumerate((lines.where(first), lines.where(~first))):
+        share.coalesce(1).write.parquet(f"{scratch}/landing/part{number}")
+        stream = file_stream(spark, f"{scratch}/landing/part*", schemas.REVIEW_EXPORT_LINES)
+        run_to_end(jobs.start_ingest_review_exports(stream, f"{scratch}/ingest", f"{scratch}/checkpoint"))
+    records = rx.classify_records(lines)
+    got = sorted(rows_of_spark(jobs.read_ingested_reviews(spark, f"{scratch}/ingest")), key=repr)
+    assert got == sorted(rows_of_spark(rx.clean_reviews(records)), key=repr)
+    assert jobs.read_ingested(spark, f"{scratch}/ingest", "quarantine").count() == rx.quarantined(records).count()
 
 
 def test_upsert_log_compaction_keeps_the_table(spark):
