@@ -5,9 +5,9 @@ becomes a star with one link per line: the connected sets are those of "bought i
 the same order", yet nothing ever pairs the products of an order, and a huge basket
 costs its size, not its square.  Every product starts with its own id as label;
 each round gives every product the smallest label among its links, and then lets it
-jump to its label's label, which halves long chains.  Rounds repeat until no label changes (counted while the round
-is written, with no extra pass); each round's labels are checkpointed so the
-lineage stays short and a lost executor costs one round.
+jump to its label's label, which halves long chains.  Rounds repeat until no label
+changes (counted while the round is written, with no extra pass); each round's labels
+are checkpointed so the lineage stays short and a lost executor costs one round.
 """
 
 from __future__ import annotations
@@ -19,11 +19,7 @@ from marketlens.session import cut_lineage
 from marketlens.sources.tables import ShopTables
 
 
-class NoConvergence(RuntimeError):
-    pass
-
-
-def product_components(items: DataFrame, max_rounds: int = 500) -> DataFrame:
+def product_components(items: DataFrame) -> DataFrame:
     """(product_id, component, size): component is the smallest product id of the
     connected set, size the number of products in it."""
     edges = (
@@ -45,7 +41,7 @@ def product_components(items: DataFrame, max_rounds: int = 500) -> DataFrame:
     # products take part in the rounds.
     linked = links.select(F.col("a").alias("product_id")).distinct()
     labels = cut_lineage(linked.withColumn("label", F.col("product_id")))
-    for _ in range(max_rounds):
+    while True:
         reached = (
             links.join(labels.select(F.col("product_id").alias("b"), "label"), "b")
             .groupBy("a")
@@ -74,7 +70,6 @@ def product_components(items: DataFrame, max_rounds: int = 500) -> DataFrame:
             return labels.join(sizes, "label").select(
                 "product_id", F.col("label").alias("component"), "size"
             )
-    raise NoConvergence(f"labels still changing after {max_rounds} rounds")
 
 
 def run_product_copurchase_components(spark, data_dir: str) -> DataFrame:
