@@ -21,8 +21,26 @@ def _with_category(rows: DataFrame, items: DataFrame, products: DataFrame) -> Da
     )
 
 
-def _lines_with_category(items: DataFrame, products: DataFrame) -> DataFrame:
-    return _with_category(distinct_lines(items), items, products)
+def _category_totals(items: DataFrame, products: DataFrame, *keys: str) -> DataFrame:
+    """Lines, goods value and freight per category and ``keys``.
+
+    Lines are summed per product before products are joined, so a product on a large
+    share of all lines is no more work for the join than any other.
+    """
+    per_product = (
+        distinct_lines(items)
+        .groupBy("product_id", *keys)
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum("price").alias("price"), F.sum("freight_value").alias("freight"))
+    )
+    return (
+        per_product.join(products.select("product_id", CATEGORY), "product_id")
+        .groupBy(*keys, CATEGORY)
+        .agg(
+            F.sum("lines").alias("lines"),
+            F.sum("price").alias("total_sales"),
+            F.sum("freight").alias("total_freight"),
+        )
+    )
 
 
 def _names(category_names: DataFrame) -> DataFrame:
@@ -54,7 +72,7 @@ GROUP BY product_category_name
 
 def category_revenue_share(items: DataFrame, products: DataFrame) -> DataFrame:
     """Goods value per category and its share of all goods value."""
-    revenue = _lines_with_category(items, products).groupBy(CATEGORY).agg(F.sum("price").alias("revenue"))
+    revenue = _category_totals(items, products).select(CATEGORY, F.col("total_sales").alias("revenue"))
     # One row per category, so a window over all of them is small.
     total = F.sum("revenue").over(Window.partitionBy(F.lit(0)))
     return revenue.withColumn("share", F.when(total != 0, F.col("revenue") / total))
@@ -83,13 +101,13 @@ def sales_by_category_english(
     """Lines, sales and freight per category under its English name if it has one."""
     category = F.coalesce("product_category_name_english", CATEGORY)
     return (
-        _lines_with_category(items, products)
+        _category_totals(items, products)
         .join(_names(category_names), CATEGORY, "left")
         .groupBy(category.alias("category"))
         .agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.sum("price").alias("total_sales"),
-            F.sum("freight_value").alias("total_freight"),
+            F.sum("lines").alias("lines"),
+            F.sum("total_sales").alias("total_sales"),
+            F.sum("total_freight").alias("total_freight"),
         )
     )
 
@@ -111,9 +129,7 @@ GROUP BY 1
 
 def seller_category_matrix(items: DataFrame, products: DataFrame) -> DataFrame:
     """Lines and sales for every (seller, category) pair that occurs."""
-    return _lines_with_category(items, products).groupBy("seller_id", CATEGORY).agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("price").alias("total_sales")
-    )
+    return _category_totals(items, products, "seller_id").drop("total_freight")
 
 
 def run_seller_category_matrix(spark, data_dir: str) -> DataFrame:
