@@ -10,9 +10,11 @@ local sessions and tests).
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.session import checkpoint_root
 
@@ -22,6 +24,12 @@ USER_CONF = "spark.marketlens.warehouse.user"
 PASSWORD_CONF = "spark.marketlens.warehouse.password"
 DRIVER_CONF = "spark.marketlens.warehouse.driver"
 
+# Stored beside the published columns: a number per row, hashed from its values, that splits parallel reads evenly.
+SPLIT_COLUMN = "read_split"
+SPLITS = 1 << 20
+ROWS_PER_READ = 1_000_000
+MAX_WRITERS = 64
+
 DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
 POSTGRES_DRIVER = "org.postgresql.Driver"
 
@@ -37,7 +45,7 @@ class Warehouse:
         table: str,
         *,
         batch_size: int = 10_000,
-        num_partitions: int | None = None,
+        num_partitions: int = MAX_WRITERS,
         truncate: bool = False,
     ) -> None:
         """Create or replace ``table`` with ``df``; each partition inserts in batches.
@@ -46,14 +54,25 @@ class Warehouse:
         empties it, when the schema is unchanged.  ``num_partitions`` caps the
         number of concurrent writer connections.
         """
-        writer = (
+        (
             df.write.mode("overwrite")
             .option("batchsize", batch_size)
             .option("truncate", truncate)
+            .option("numPartitions", num_partitions)
+            .jdbc(self.url, table, properties=dict(self.properties))
         )
-        if num_partitions is not None:
-            writer = writer.option("numPartitions", num_partitions)
-        writer.jdbc(self.url, table, properties=dict(self.properties))
+
+    def publish(self, df: DataFrame, table: str, rows_per_read: int = ROWS_PER_READ) -> DataFrame:
+        """Create or replace ``table`` with ``df`` and return the stored rows.
+
+        The rows are read back in as many parallel ranges of ``SPLIT_COLUMN`` as the
+        table has blocks of ``rows_per_read`` rows.
+        """
+        split = F.pmod(F.xxhash64(*df.columns), F.lit(SPLITS)).cast("int")
+        self.overwrite(df.withColumn(SPLIT_COLUMN, split), table)
+        rows = self.read(f"(SELECT count(*) AS n FROM {table}) counted").first()[0]
+        parts = min(SPLITS, max(1, math.ceil(rows / rows_per_read)))
+        return self.read(table, column=SPLIT_COLUMN, lower=0, upper=SPLITS, num_partitions=parts).drop(SPLIT_COLUMN)
 
     def read(
         self,
@@ -88,7 +107,7 @@ class Warehouse:
 
     def preview(self, table: str, n: int = 10) -> DataFrame:
         """Up to ``n`` stored rows of ``table``, no row more often than it is stored."""
-        return self.read(table).limit(n)
+        return self.read(table).drop(SPLIT_COLUMN).limit(n)
 
 
 def postgres_warehouse(
@@ -118,18 +137,22 @@ def embedded_warehouse(folder: str) -> Warehouse:
     )
 
 
+def jdbc_warehouse(url: str, user: str | None = None, password: str | None = None, driver: str | None = None) -> Warehouse:
+    """The warehouse at a JDBC URL, PostgreSQL unless another driver is named."""
+    props = {"driver": driver or POSTGRES_DRIVER}
+    if user:
+        props |= {"user": user, "password": password or ""}
+    if url.startswith("jdbc:postgresql:"):
+        props["stringtype"] = "unspecified"
+    return Warehouse(url, props)
+
+
 def session_warehouse(spark: SparkSession) -> Warehouse:
     """The warehouse named in the session settings, else the embedded one."""
     url = spark.conf.get(URL_CONF, None)
     if url:
-        props = {"driver": spark.conf.get(DRIVER_CONF, POSTGRES_DRIVER)}
-        user = spark.conf.get(USER_CONF, None)
-        if user:
-            props["user"] = user
-            props["password"] = spark.conf.get(PASSWORD_CONF, "")
-        if url.startswith("jdbc:postgresql:"):
-            props["stringtype"] = "unspecified"
-        return Warehouse(url, props)
+        settings = [spark.conf.get(conf, None) for conf in (USER_CONF, PASSWORD_CONF, DRIVER_CONF)]
+        return jdbc_warehouse(url, *settings)
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {URL_CONF} to the warehouse's JDBC URL")
     # Embedded Derby admits one JVM per database, so each application gets its own.

@@ -6,7 +6,10 @@ import os
 import shutil
 import tempfile
 
+import pytest
+
 from marketlens.plans import incremental, jobs
+from marketlens.sources.warehouse import session_warehouse
 from marketlens.streaming import jobs as streams
 from marketlens.streaming.io import UpsertLog
 
@@ -24,6 +27,32 @@ def test_jobs_cli_publishes_and_gates(spark, capsys):
     assert "stopped before publishing" in capsys.readouterr().out
 
 
+def test_jobs_cli_login(spark, monkeypatch):
+    url = ["--data", "x", "--warehouse-url", "jdbc:postgresql://host/db"]
+    given = jobs.warehouse_for(spark, jobs.parse_args([*url, "--user", "u", "--password", "p"]))
+    assert given.url == "jdbc:postgresql://host/db"
+    assert (given.properties["user"], given.properties["password"]) == ("u", "p")
+    monkeypatch.setenv("PGUSER", "v")
+    monkeypatch.setenv("PGPASSWORD", "q")
+    for args in (url, ["--data", "x", "--host", "host", "--database", "db"]):
+        found = jobs.warehouse_for(spark, jobs.parse_args(args))
+        assert (found.properties["user"], found.properties["password"]) == ("v", "q")
+
+
+def test_jobs_cli_paths_targets_and_dates(spark, capsys, tmp_path):
+    orders = f"{tmp_path}/orders_elsewhere"
+    spark.read.parquet(f"{small()}/shop_orders.parquet").limit(0).write.parquet(orders)
+    args = ["--data", small(), "--path", f"shop_orders={orders}", "--target", "churn=my_churn"]
+    assert jobs.main(args) == 0
+    out = capsys.readouterr().out
+    assert "my_churn" in out and "rows=0" in out  # no orders, so no sales
+    assert jobs.main(["--data", small(), "--target", "churn=late_churn", "--as-of", "2030-01-01"]) == 0
+    counts = {r["status"]: r["customer_count"] for r in session_warehouse(spark).read("late_churn").collect()}
+    assert counts["churned"] > counts.get("retained", 0)
+    with pytest.raises(SystemExit):
+        jobs.main(["--data", small(), "--target", "nothing=t"])
+
+
 def test_incremental_cli_is_safe_to_rerun(spark, capsys):
     table = tempfile.mkdtemp(prefix="inc-") + "/sales"
     assert incremental.main(["--data", small(), "--table", table]) == 0

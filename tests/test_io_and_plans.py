@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marketlens import schemas
 from marketlens.operators import catalog, churn, customers, orders, quality, reviews, sales
 from marketlens.sources.tables import ShopTables, read_csv
-from marketlens.sources.warehouse import embedded_warehouse
+from marketlens.sources.warehouse import embedded_warehouse, session_warehouse
 from tests.compare import rows_of_spark
 
 
@@ -99,6 +99,17 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_published_tables_are_read_back_in_parallel(spark):
+    warehouse = session_warehouse(spark)
+    rows = spark.range(1000).selectExpr("id", "if(id % 3 = 0, null, cast(id as string)) AS name")
+    for size, parts in ((1000, 1), (100, 10)):
+        stored = warehouse.publish(rows, "published_rows", rows_per_read=size)
+        assert stored.columns == ["id", "name"]
+        assert stored.rdd.getNumPartitions() == parts
+        assert sorted(r["id"] for r in stored.collect()) == list(range(1000))
+    assert warehouse.publish(rows.limit(0), "published_rows").count() == 0
+
+
 def test_status_filter_reaches_the_scan(spark):
     t = ShopTables(spark, sf())
     plan = _plan(churn.delivered_orders(t.orders()))
