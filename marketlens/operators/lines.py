@@ -20,6 +20,11 @@ def distinct_lines(items: DataFrame) -> DataFrame:
     return items.dropDuplicates(LINE_KEY)
 
 
+def purchase_times(orders: DataFrame) -> DataFrame:
+    """One row per order_id with ``purchased``, its earliest known purchase time."""
+    return orders.groupBy("order_id").agg(F.min("order_purchase_timestamp").alias("purchased"))
+
+
 def delivered_order_facts(orders: DataFrame, status: str = DELIVERED) -> DataFrame:
     """One row per order with a delivered row that has purchase and delivery times.
 

@@ -74,6 +74,22 @@ CATEGORY_NAMES = _schema(
     ("product_category_name_english", _S),
 )
 
+ORDER_PAYMENTS = _schema(
+    ("payment_id", T.LongType()),
+    ("order_id", _S),
+    ("payment_type", _S),
+    ("installments", _I),
+    ("value", _D),
+)
+
+SELLER_PAYOUTS = _schema(
+    ("payout_id", T.LongType()),
+    ("seller_id", _S),
+    ("order_id", _S),
+    ("amount", _D),
+    ("paid_at", _TS),
+)
+
 REVIEW_EXPORT_LINES = _schema(
     ("file_name", _S),
     ("line_no", T.LongType()),
@@ -88,6 +104,8 @@ TABLES: dict[str, T.StructType] = {
     "order_reviews": REVIEWS,
     "products": PRODUCTS,
     "category_names": CATEGORY_NAMES,
+    "order_payments": ORDER_PAYMENTS,
+    "seller_payouts": SELLER_PAYOUTS,
     "review_export_lines": REVIEW_EXPORT_LINES,
 }
 

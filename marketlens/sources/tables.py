@@ -41,6 +41,7 @@ def read_csv(
     schema: T.StructType,
     *,
     multi_line: bool = False,
+    quote: str | None = None,
     escape: str | None = None,
     enforce_schema: bool = True,
     mode: str = "PERMISSIVE",
@@ -61,6 +62,8 @@ def read_csv(
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
     )
+    if quote is not None:
+        reader = reader.option("quote", quote)
     if escape is not None:
         reader = reader.option("escape", escape)
     return reader.csv(path)
@@ -114,6 +117,12 @@ class ShopTables:
     def category_names(self) -> DataFrame:
         return self.read("category_names")
 
+    def payments(self) -> DataFrame:
+        return self.read("order_payments")
+
+    def payouts(self) -> DataFrame:
+        return self.read("seller_payouts")
+
     def export_lines(self) -> DataFrame:
         return self.read("review_export_lines")
 

@@ -87,10 +87,11 @@ class Warehouse:
         """Read ``table``; with ``column``, bounds and ``num_partitions``, in parallel.
 
         The bounds only set the split points: rows below ``lower``, above ``upper``
-        or with a NULL split value are still read, each exactly once.
+        or with a NULL split value are still read, each exactly once.  Times come back
+        naive, as they were written.
         """
         spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
-        props = dict(self.properties, fetchsize=str(fetch_size))
+        props = dict(self.properties, fetchsize=str(fetch_size), preferTimestampNTZ="true")
         if column is None:
             return spark.read.jdbc(self.url, table, properties=props)
         if lower is None or upper is None or num_partitions is None:

@@ -16,6 +16,8 @@ TABLES = [
     "order_reviews",
     "products",
     "category_names",
+    "order_payments",
+    "seller_payouts",
     "review_export_lines",
 ]
 
