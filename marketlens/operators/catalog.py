@@ -145,16 +145,21 @@ FROM l JOIN products p ON l.product_id = p.product_id GROUP BY 1, 2
 
 
 def top_products_per_category(items: DataFrame, products: DataFrame, n: int = 3) -> DataFrame:
-    """The ``n`` products in each category found in the most distinct orders."""
-    counts = (
-        _with_category(items.select("order_id", "product_id").distinct(), items, products)
-        .where(F.col(CATEGORY).isNotNull())
-        .groupBy(CATEGORY, "product_id")
-        .agg(F.count(F.lit(1)).alias("orders"))
+    """The ``n`` products in each category found in the most distinct orders.
+
+    Orders are counted per product before categories are joined, and each task keeps only
+    its best ``n`` products per category before the shuffle.
+    """
+    per_product = (
+        items.select("order_id", "product_id").distinct().groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
     )
-    ranked = rank_within_groups(counts, [CATEGORY], [F.col("orders").desc(), F.col("product_id").asc()], "rank")
-    return ranked.where(F.col("rank") <= n).select(
-        CATEGORY, F.col("rank").cast("int").alias("rank"), "product_id", "orders"
+    best = Window.partitionBy(CATEGORY).orderBy(F.desc("orders"), F.asc("product_id"))
+    return (
+        per_product.join(products.select("product_id", CATEGORY), "product_id")
+        .where(F.col(CATEGORY).isNotNull())
+        .withColumn("rank", F.row_number().over(best))
+        .where(F.col("rank") <= n)
+        .select(CATEGORY, "rank", "product_id", "orders")
     )
 
 
