@@ -4,8 +4,10 @@ Every line becomes an id.  Prefix doubling names, for each line, the sequences o
 ... lines that start there, from two names of half the length.  Suffixes with the same name
 share that prefix and so form an interval of the suffix array.  From each line on, the
 names combine to the shortest run that holds ``min_words`` words; suffixes that agree in it
-are an interval whose common prefix is long enough.  The first suffix of an interval stays,
-and the runs of all later ones, which together cover the maximal repeated runs, are deleted.
+are an interval whose common prefix is long enough.  The shortest such runs up to each line
+are named too, since a repeated passage may go on after the last run that starts in it.  The
+first of equal runs stays and all later ones are deleted.  A maximal repeated run is covered
+by the shortest runs from its lines on and the shortest one up to its last line.
 """
 
 from __future__ import annotations
@@ -36,11 +38,11 @@ def _doubled(names: str, step: int) -> Column:
     return F.transform(names, join)
 
 
-def long_suffixes(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """For each line that has ``min_words`` words from its start on: the shortest such run.
+def shortest_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
+    """The shortest runs of ``min_words`` words or more from each line on, and up to each line.
 
     Returns doc_id, first and last (line numbers) and the run's name (a, b).  Blank lines
-    don't count as lines of a run.
+    don't count as lines of a run.  There are at most two runs per line.
     """
     lines = F.transform(_lines("text"), lambda t, i: F.struct(*_names(t), word_count(t).alias("words"), i.alias("line")))
     suffixes = docs.select("doc_id", F.filter(lines, lambda x: x["words"] > 0).alias("lines")).where(F.size("lines") > 0)
@@ -70,10 +72,31 @@ def long_suffixes(docs: DataFrame, min_words: int = 50) -> DataFrame:
         run = suffix["run"]
         last = F.get("lines", run["at"])
         names = _names(run["a"], run["b"], last["a"], last["b"])
-        return F.when(last["words"] >= run["need"], F.struct(suffix["first"], last["line"].alias("last"), *names))
+        found = F.struct(suffix["first"], last["line"].alias("last"), *names)
+        return F.when(last["words"] >= run["need"], F.struct(run["at"].alias("at"), found.alias("run")))
 
-    found = F.transform(F.transform("lines", run_from), finish)
-    return suffixes.select("doc_id", F.explode(F.array_compact(found)).alias("s")).select("doc_id", "s.*")
+    def add_line(runs: Column, line: Column) -> Column:
+        """Adds the last run with one more line."""
+        run = F.element_at(runs, -1)
+        names = _names(run["a"], run["b"], line["a"], line["b"])
+        return F.concat(runs, F.array(F.struct(run["first"], line["line"].alias("last"), *names)))
+
+    def with_longer(found: Column, i: Column) -> Column:
+        """The run from a line on, and those up to later lines that no later start can make long enough.
+
+        Two lines that are each long enough also form a run, which holds the blank lines between them.
+        """
+        following = F.get("found", i + 1)["at"]
+        both_long = (found["at"] == i) & (following == i + 1)
+        stop = F.when(both_long, i + 2).otherwise(F.coalesce(following, F.size("lines")))
+        more = F.slice("lines", found["at"] + 2, F.greatest(stop - found["at"] - 1, F.lit(0)))
+        return F.aggregate(more, F.array(found["run"]), add_line)
+
+    # Once a line has too few words after it, so have all later ones: only the end is cut off.
+    found = F.array_compact(F.transform(F.transform("lines", run_from), finish))
+    suffixes = suffixes.select("doc_id", "lines", found.alias("found"))
+    # Exploding a plain column would add a filter on it that works out all names again, many times over.
+    return suffixes.select("doc_id", F.explode(F.flatten(F.transform("found", with_longer))).alias("s")).select("doc_id", "s.*")
 
 
 def later_copies(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -82,13 +105,13 @@ def later_copies(docs: DataFrame, min_words: int = 50) -> DataFrame:
     Every run of at least ``min_words`` words that stands earlier, in an earlier document or
     further up in the same one without overlapping, is deleted; the earliest copy stays.
     """
-    suffixes = long_suffixes(docs, min_words).select(F.struct("doc_id", "first", "last").alias("suffix"), "a", "b")
-    copies = equal_groups(suffixes, "suffix", ["a", "b"]).where(
-        (F.col("keep_id.doc_id") != F.col("suffix.doc_id")) | (F.col("suffix.first") > F.col("keep_id.last"))
+    runs = shortest_runs(docs, min_words).select(F.struct("doc_id", "first", "last").alias("run_id"), "a", "b")
+    copies = equal_groups(runs, "run_id", ["a", "b"]).where(
+        (F.col("keep_id.doc_id") != F.col("run_id.doc_id")) | (F.col("run_id.first") > F.col("keep_id.last"))
     )
     order = Window.partitionBy("doc_id").orderBy("first", "last")
     reached = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    ranges = copies.select("suffix.*").withColumn("new", (F.coalesce(reached, F.lit(-1)) < F.col("first") - 1).cast("int"))
+    ranges = copies.select("run_id.*").withColumn("new", (F.coalesce(reached, F.lit(-1)) < F.col("first") - 1).cast("int"))
     ranges = ranges.withColumn("range", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
     return ranges.groupBy("doc_id", "range").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("range")
 

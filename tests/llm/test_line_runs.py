@@ -8,7 +8,7 @@ from marketlens.llm.line_runs import without_later_copies
 
 
 def plain_dedup(texts, min_words):
-    """Marks every shortest long-enough run whose content stands earlier."""
+    """Marks every long-enough run, however long, whose content stands earlier."""
     first, cut = {}, [set() for _ in texts]
     for d, text in enumerate(texts):
         lines = [(i, x) for i, x in enumerate((text or "").split("\n")) if x.split()]
@@ -21,7 +21,6 @@ def plain_dedup(texts, min_words):
                     at = first.setdefault(run, (d, lines[stop][0]))
                     if at[0] != d or lines[start][0] > at[1]:
                         cut[d].update(range(lines[start][0], lines[stop][0] + 1))
-                    break
     return [t and "\n".join(x for i, x in enumerate(t.split("\n")) if i not in c) for t, c in zip(texts, cut)]
 
 
@@ -38,6 +37,19 @@ def test_same_as_plain_search(documents, min_words):
     assert [found[i] for i in range(len(texts))] == plain_dedup(texts, min_words)
 
 
+def test_short_lines_at_the_end_of_a_copy_go_too(documents):
+    passage = "\n".join(" ".join(f"w{n}" for _ in range(n)) for n in (10, 22, 93, 2, 1))
+    texts = [passage, passage, f"own start\n{passage}\nown end"]
+    found = {r.doc_id: r.text for r in without_later_copies(documents(texts)).collect()}
+    assert found == {0: passage, 1: "", 2: "own start\nown end"}
+
+
+def test_blank_lines_inside_a_copy_go_too(documents):
+    passage = "\n\n".join(f"w{n} " * 60 for n in range(4))
+    found = {r.doc_id: r.text for r in without_later_copies(documents([passage, passage])).collect()}
+    assert found == {0: passage, 1: ""}
+
+
 def test_common_short_lines_stay(documents):
     texts = [f"All rights reserved.\nown text {i}" for i in range(30)]
     assert without_later_copies(documents(texts)).where("cut_lines > 0").count() == 0
