@@ -17,7 +17,17 @@ EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-IBAN = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])"
+#: Length of an account number by the country codes that use it.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC",
+    32: "LC", 33: "RU",
+}
+_ACCOUNTS = "|".join(rf"(?:{c.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n - 4}}}" for n, c in IBAN_LENGTHS.items())
+# Only the country code is taken, the rest is looked at: a span that fails its check hides no number that starts inside it.
+IBAN = rf"(?<![A-Za-z0-9])(?=((?:{_ACCOUNTS})(?![A-Za-z0-9])))[A-Z]{{2}}"
 LOCAL_PHONE = r"(?<![A-Za-z0-9+])(?<!\+[0-9]{1,3}[\x20.-]{1,2})\(?[0-9]{3}\)?[\x20.-]{1,2}[0-9]{3}[\x20.-][0-9]{4}(?![0-9])"
 PHONE_WORDS = r"(?i)\b(?:phone|tel|telephone|telefon|teléfono|téléphone|call|mobile|fax)\b"
 CONTEXT_CHARS = 40
@@ -66,14 +76,16 @@ KINDS = {
 def _proposals(rank: int, pattern: str, possible) -> Column:
     """The spans of one pattern in ``text``, each with the gap before it, then the last gap alone."""
     text = F.col("text")
-    spans = F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
-    pieces = F.arrays_zip(spans.alias("span"), F.split("text", pattern, -1).alias("gap"))
+    taken = F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
+    spans = F.regexp_extract_all("text", F.lit(pattern), F.lit(1)) if pattern == IBAN else taken
+    pieces = F.arrays_zip(spans.alias("span"), taken.alias("taken"), F.split("text", pattern, -1).alias("gap"))
     rows = F.transform(
         pieces,
         lambda piece, place: F.struct(
             F.lit(rank).alias("rank"),
             place.alias("place"),
             piece["span"].alias("span"),
+            F.length(piece["taken"]).alias("taken"),
             F.length(piece["gap"]).alias("gap"),
             F.right(piece["gap"], F.lit(CONTEXT_CHARS)).alias("before"),
             F.left(piece["gap"], F.lit(CONTEXT_CHARS)).alias("after"),
@@ -85,15 +97,15 @@ def _proposals(rank: int, pattern: str, possible) -> Column:
 def personal_spans(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     """All spans of personal data: doc_id, kind, start, end, score, base.
 
-    Positions are code points, the end exclusive.  Spans of one kind never overlap; a
-    proposal that fails its check is dropped and not tried again.  A text that is NULL or
-    empty has none.  Only short spans and their surroundings are shuffled, never texts.
+    Positions are code points, the end exclusive.  Spans of one kind never overlap, except
+    account numbers that both pass their check; a proposal of another kind that fails its
+    check is dropped and not tried again.  A text that is NULL or empty has none.  Only short spans and their surroundings are shuffled, never texts.
     """
     found = [_proposals(rank, *kind[:2]) for rank, kind in enumerate(KINDS.values())]
     found = F.flatten(F.array_compact(F.array(*found)))
     spans = docs.select("doc_id", F.explode(found).alias("s")).select("doc_id", "s.*")
     so_far = Window.partitionBy("doc_id", "rank").orderBy("place")
-    end = F.sum(F.col("gap") + F.coalesce(F.length("span"), F.lit(0))).over(so_far)
+    end = F.sum(F.col("gap") + F.coalesce("taken", F.lit(0))).over(so_far) - F.col("taken") + F.length("span")
     near = F.concat_ws(" ", "before", F.lead("after").over(so_far))
     spans = spans.withColumn("end", end).withColumn("near", near).where("span IS NOT NULL")
 

@@ -61,5 +61,15 @@ def test_checksums_and_context_add_spans(documents):
     assert found == {(0, "iban"), (2, "local_phone")}
 
 
+def test_account_numbers_end_where_their_country_says(documents):
+    plain, spaced = "DE89370400440532013000", "DE89 3704 0044 0532 0130 00"
+    after = ["", " BIC COBADEFFXXX", " EUR 50", " 50", " 1234 5678", ", 7"]
+    cases = [("é𝄞 ", number, rest) for number in (plain, spaced) for rest in after]
+    cases += [("MT84 ABCD ", spaced, " GB"), ("", "NO93 8601 1117 947", " KID 12"), ("GB82 ", spaced, "")]
+    rows = personal_spans(documents(["".join(c) for c in cases])).where("kind = 'iban'").collect()
+    assert {(r.doc_id, r.start, r.end) for r in rows} == {(i, len(a), len(a + b)) for i, (a, b, _) in enumerate(cases)}
+    assert personal_spans(documents([plain + "50", "X" + plain])).where("kind = 'iban'").count() == 0
+
+
 def test_empty_table(documents):
     assert personal_data_report(documents([]).where("false")).count() == 0
