@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.line_runs import without_later_copies
-from marketlens.llm.mixing import mixed_documents
+from marketlens.llm.mixing import mixed_documents, word_count
 from marketlens.llm.near_copies import near_copies
 from marketlens.llm.tokens import default_tokenizer, token_round_trip
 from marketlens.llm.toxicity import score, train_on_labels
@@ -27,7 +27,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without later copies of long passages; those of which no text is left go."""
     cut = without_later_copies(docs)
-    left = (F.col("cut_lines") == 0) | (F.trim("text") != "")
+    left = (F.col("cut_lines") == 0) | (word_count("text") > 0)
     return cut.where(left).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

@@ -20,3 +20,11 @@ def test_stages_keep_the_columns_and_their_decisions(spark):
 def test_run_returns_tokens(spark):
     result = corpus_pipeline.run(spark, os.path.join(data_root(), "sf0.001"))
     assert result.where("n_tokens > 0").count() > 0
+
+
+def test_nothing_is_left_of_exact_copies(spark, documents):
+    long_lines = "\n\n".join(f"w{n} " * n for n in (10, 22, 93))
+    texts = [f"{long_lines}\nthe end", f"{long_lines}\n\nthe end\n\n \n"]
+    docs = documents([text for text in texts for _ in range(3)])
+    left = corpus_pipeline.drop_repeated_passages(spark, docs, "").select("doc_id", "text").collect()
+    assert [tuple(r) for r in left] == [(0, texts[0])]
