@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from marketlens.llm.quality import FEATURES, judge, train, viterbi
+from marketlens.llm.line_labels import FEATURES, judge, train, viterbi
 from tests.conftest import data_root
 
 EVEN = {"weights": [1.0] + [0.0] * (FEATURES - 1), "steps": [[0.0, 0.0], [0.0, 0.0]]}
