@@ -33,7 +33,7 @@ BYTE_LEVEL_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # Contractions, letters, digits and other symbols, each with one space before; white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPACE_AFTER_WORD = re.compile(r"(?<=\S) ")
-SLICE = 1 << 21
+SLICE = 1 << 19
 SPREAD = np.uint64(2654435761)  # an odd factor: spreads ids over 32 bits, each to a place of its own
 LOW = np.uint64(0xFFFFFFFF)
 TABLE_COLUMNS = ("u8", "u8", "u1")
@@ -161,6 +161,12 @@ def align(first_ends, second_ends, first_counts, second_counts):
     return (*cuts[::-1], *links[::-1]) if swap else (*cuts, *links)
 
 
+@lru_cache(maxsize=8)
+def _followed_by(mark: str, ids: int) -> np.ndarray:
+    """The decimal text of every id with a mark behind it."""
+    return np.array([f"{i}{mark}" for i in range(ids)], object)
+
+
 class Aligned:
     """A slice of encoded documents with its groups and links."""
 
@@ -180,20 +186,18 @@ class Aligned:
         ids = found % span
         self.keys = ((ids // base * SPREAD) & LOW) << np.uint64(32) | ids % base
 
-    def groups(self) -> list[str]:
+    def groups(self, sizes) -> list[str]:
         """Per document its groups as ``a1,a2|b1;a3|b2,b3``."""
         n, m = len(self.first), len(self.second)
         text = np.empty(n + m, object)
-        names = np.char.mod("%d", np.arange(max(self.first.max(initial=0), self.second.max(initial=0)) + 1))
         group_first = np.searchsorted(self.first_cuts, np.arange(n))
         group_second = np.searchsorted(self.second_cuts, np.arange(m))
         ends = [np.concatenate(([0], cuts + 1)) for cuts in (self.first_cuts, self.second_cuts)]
         at_first = np.arange(n) + ends[1][group_first]
         at_second = np.arange(m) + ends[0][group_second + 1]
-        for at, ids, cuts, mark in ((at_first, self.first, self.first_cuts, "|"), (at_second, self.second, self.second_cuts, ";")):
-            with_comma, with_mark = (np.array([f"{x}{c}" for x in names], object) for c in (",", mark))
-            text[at] = with_comma[ids]
-            text[at[cuts]] = with_mark[ids[cuts]]
+        for k, at, ids, cuts in ((0, at_first, self.first, self.first_cuts), (1, at_second, self.second, self.second_cuts)):
+            text[at] = _followed_by(",", len(sizes[k]))[ids]
+            text[at[cuts]] = _followed_by("|;"[k], len(sizes[k]))[ids[cuts]]
         stops = np.cumsum(self.n_first + self.n_second)
         return ["".join(text[a:b].tolist())[:-1] for a, b in zip([0, *stops], stops)]
 
@@ -263,7 +267,7 @@ def aligned_tokens(docs: DataFrame, byte_level: str, pieces: str, folder: str) -
                     found.n_first, found.n_second, per_row(found.row[found.first_cuts]), per_row(found.row[found.left]),
                     per_row(found.pair_row, found.times * highest), per_row(found.pair_row, found.times * documents.astype("f8")),
                 ]
-                yield pa.RecordBatch.from_arrays([pa.array(found.doc_ids, pa.int64()), *map(pa.array, columns), pa.array(found.groups(), pa.string())], names)
+                yield pa.RecordBatch.from_arrays([pa.array(found.doc_ids, pa.int64()), *map(pa.array, columns), pa.array(found.groups(sizes), pa.string())], names)
 
     names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"]
     return encoded.mapInArrow(look_up, ", ".join(f"{c} long" for c in names[:-1]) + ", groups string")
