@@ -4,6 +4,7 @@ on the cluster: customer segments, review and delivery predictions, churn.
 Features are assembled with DataFrame aggregations over the exports; pipelines use
 ``VectorAssembler``, ``StandardScaler`` and Spark's estimators.  Time-based splits
 (train on purchases before a date, score those after) keep every prediction honest.
+Examples are stored before a model is fitted, so its passes over them repeat no join.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ from marketlens.operators.churn import AS_OF, PERSON
 from marketlens.operators.customers import customer_rfm, person_orders
 from marketlens.operators.lines import distinct_lines
 from marketlens.operators.orders import current_order_rows
+from marketlens.session import cut_lineage
 from marketlens.sources.tables import ShopTables
 
 SPLIT_DATE = dt.date(2018, 3, 1)
@@ -184,7 +186,7 @@ def review_score_model(
     Classes are weighted to equal total weight, so the 0.5 threshold balances
     recall on low and on other reviews.
     """
-    examples = review_score_examples(reviews, orders, items)
+    examples = cut_lineage(review_score_examples(reviews, orders, items))
     train = _class_weights(examples.where(F.col("purchased") < lit_ntz(split)), "low")
     test = examples.where(F.col("purchased") >= lit_ntz(split))
     pipeline = Pipeline(
@@ -336,8 +338,8 @@ def churn_model(
 ) -> DataFrame:
     """Probability that each person buys nothing in the ``horizon_days`` after
     ``as_of``, learnt from what happened after ``train_at``."""
-    train = _class_weights(churn_features(customers, orders, items, train_at, horizon_days), "churned")
-    score = churn_features(customers, orders, items, as_of, horizon_days)
+    train = _class_weights(cut_lineage(churn_features(customers, orders, items, train_at, horizon_days)), "churned")
+    score = cut_lineage(churn_features(customers, orders, items, as_of, horizon_days))
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=CHURN_FEATURES, outputCol="features"),

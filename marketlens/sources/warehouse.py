@@ -14,7 +14,6 @@ import math
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketlens.session import checkpoint_root
 
@@ -24,9 +23,6 @@ USER_CONF = "spark.marketlens.warehouse.user"
 PASSWORD_CONF = "spark.marketlens.warehouse.password"
 DRIVER_CONF = "spark.marketlens.warehouse.driver"
 
-# Stored beside the published columns: a number per row, hashed from its values, that splits parallel reads evenly.
-SPLIT_COLUMN = "read_split"
-SPLITS = 1 << 20
 ROWS_PER_READ = 1_000_000
 MAX_WRITERS = 64
 
@@ -65,14 +61,44 @@ class Warehouse:
     def publish(self, df: DataFrame, table: str, rows_per_read: int = ROWS_PER_READ) -> DataFrame:
         """Create or replace ``table`` with ``df`` and return the stored rows.
 
-        The rows are read back in as many parallel ranges of ``SPLIT_COLUMN`` as the
-        table has blocks of ``rows_per_read`` rows.
+        The table gets exactly the columns of ``df``.  The rows are read back in parallel, one
+        range of stored rows for every ``rows_per_read``.
         """
-        split = F.pmod(F.xxhash64(*df.columns), F.lit(SPLITS)).cast("int")
-        self.overwrite(df.withColumn(SPLIT_COLUMN, split), table)
+        self.overwrite(df, table)
         rows = self.read(f"(SELECT count(*) AS n FROM {table}) counted").first()[0]
-        parts = min(SPLITS, max(1, math.ceil(rows / rows_per_read)))
-        return self.read(table, column=SPLIT_COLUMN, lower=0, upper=SPLITS, num_partitions=parts).drop(SPLIT_COLUMN)
+        parts = math.ceil(rows / rows_per_read)
+        driver = self.properties.get("driver")
+        if parts > 1 and driver == POSTGRES_DRIVER:
+            size = f"pg_relation_size('{table}') / current_setting('block_size')::bigint"
+            pages = self.read(f"(SELECT {size} AS pages) sized").first()[0]
+            return self._read_where(table, page_ranges(int(pages), parts))
+        if parts > 1 and driver == DERBY_DRIVER:
+            numbered = f"(SELECT t.*, ROW_NUMBER() OVER () AS stored_row FROM {table} t) numbered"
+            stored = self.read(numbered, column="stored_row", lower=1, upper=rows + 1, num_partitions=parts)
+            return stored.select(*df.columns)
+        return self.read(table)
+
+    def read_evenly(self, table: str, column: str, num_partitions: int | None = None) -> DataFrame:
+        """Read ``table`` in ranges of a numeric ``column`` that hold about equally many rows.
+
+        Without ``num_partitions`` there is one range for every ``ROWS_PER_READ`` rows.  A value
+        never falls into two ranges, so a very common one makes its range larger.
+        """
+        spread = f'(SELECT min("{column}") AS low, max("{column}") AS high, count(*) AS n FROM {table}) spread'
+        low, high, rows = self.read(spread).first()
+        parts = num_partitions or math.ceil(rows / ROWS_PER_READ)
+        if parts < 2 or low is None:
+            return self.read(table)
+        one_column = f'(SELECT "{column}" FROM {table}) one_column'
+        values = self.read(one_column, column=column, lower=math.floor(low), upper=math.ceil(high) + 1, num_partitions=parts)
+        cuts = values.approxQuantile(column, [i / parts for i in range(1, parts)], 0.001)
+        return self._read_where(table, value_ranges(column, cuts))
+
+    def _read_where(self, table: str, ranges: list[str]) -> DataFrame:
+        """Read ``table`` in one partition per condition."""
+        spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
+        props = dict(self.properties, fetchsize="10000", preferTimestampNTZ="true")
+        return spark.read.jdbc(self.url, table, predicates=ranges, properties=props)
 
     def read(
         self,
@@ -108,7 +134,26 @@ class Warehouse:
 
     def preview(self, table: str, n: int = 10) -> DataFrame:
         """Up to ``n`` stored rows of ``table``, no row more often than it is stored."""
-        return self.read(table).drop(SPLIT_COLUMN).limit(n)
+        return self.read(table).limit(n)
+
+
+def page_ranges(pages: int, parts: int) -> list[str]:
+    """Conditions that split a PostgreSQL table of ``pages`` pages by where its rows are stored."""
+    cuts = sorted({pages * i // parts for i in range(1, parts)} - {0})
+    return _ranges("ctid", [f"'({cut},0)'::tid" for cut in cuts])
+
+
+def value_ranges(column: str, cuts: list[float]) -> list[str]:
+    """Conditions that split rows at the given values of a column; NULL belongs to the first range."""
+    first, *others = _ranges(f'"{column}"', [repr(cut) for cut in sorted(set(cuts))])
+    return [f'({first}) OR "{column}" IS NULL', *others]
+
+
+def _ranges(name: str, cuts: list[str]) -> list[str]:
+    """Conditions that hold each value exactly once: below the first cut, between cuts, from the last cut on."""
+    bounds = zip([None, *cuts], [*cuts, None])
+    found = [" AND ".join(f"{name} {op} {cut}" for op, cut in ((">=", a), ("<", b)) if cut) for a, b in bounds]
+    return [condition or "1 = 1" for condition in found]
 
 
 def postgres_warehouse(

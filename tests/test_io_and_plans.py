@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marketlens import schemas
 from marketlens.operators import catalog, churn, customers, orders, quality, reviews, sales
 from marketlens.sources.tables import ShopTables, read_csv
-from marketlens.sources.warehouse import embedded_warehouse, session_warehouse
+from marketlens.sources.warehouse import embedded_warehouse, page_ranges, session_warehouse
 from tests.compare import rows_of_spark
 
 
@@ -104,12 +104,31 @@ def test_published_tables_are_read_back_in_parallel(spark):
     rows = spark.range(1000).selectExpr("id", "if(id % 3 = 0, null, cast(id as string)) AS name")
     for size, parts in ((1000, 1), (100, 10)):
         stored = warehouse.publish(rows, "published_rows", rows_per_read=size)
-        assert stored.columns == ["id", "name"]
+        assert stored.columns == warehouse.read("published_rows").columns == ["id", "name"]
         assert stored.rdd.getNumPartitions() == parts
         assert sorted(r["id"] for r in stored.collect()) == list(range(1000))
     assert warehouse.publish(rows.limit(0), "published_rows").count() == 0
 
 
+def test_even_ranges_hold_every_row_once(spark):
+    warehouse = session_warehouse(spark)
+    # Nine of ten values are small, and some are missing.
+    rows = spark.range(2000).selectExpr("id", "if(id % 50 = 0, null, if(id % 10 = 0, id * 100D, id / 100D)) AS amount")
+    warehouse.overwrite(rows, "uneven")
+    stored = warehouse.read_evenly("uneven", "amount", 4)
+    assert multiset(stored) == multiset(rows)
+    sizes = [r["count"] for r in stored.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 4 and max(sizes) < 700
+    assert warehouse.read_evenly("uneven", "amount").count() == 2000
+
+
+def test_page_ranges_leave_no_gap():
+    assert page_ranges(10, 3) == [
+        "ctid < '(3,0)'::tid", "ctid >= '(3,0)'::tid AND ctid < '(6,0)'::tid", "ctid >= '(6,0)'::tid",
+    ]
+    assert page_ranges(1, 4) == ["1 = 1"]
+
+
 def test_status_filter_reaches_the_scan(spark):
     t = ShopTables(spark, sf())
     plan = _plan(churn.delivered_orders(t.orders()))
