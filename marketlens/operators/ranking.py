@@ -68,3 +68,22 @@ def rank_within_groups(
     return ranked.withColumn(
         rank_col, F.col("_pos") - F.col("_first") + F.col("_before") + 1
     ).drop("_id", "_task", "_pos", "_first", "_before")
+
+
+def running_totals(df: DataFrame, groups: list[str], order: list[str], values: list[str]) -> DataFrame:
+    """``df`` with every value column replaced by its sum over the group's rows up to this one.
+
+    ``order`` must order the rows of a group totally, NULL first, or rows that tie must not
+    care which of them comes first.  As with ranks, a hot group spreads over many tasks: each
+    row adds the sums of its group in earlier tasks to those inside its own.
+    """
+    sort_cols = [F.col(c).asc_nulls_first() for c in [*groups, *order]]
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tagged = cut_lineage(df.repartitionByRange(parts, *sort_cols).withColumn("_task", F.spark_partition_id()))
+    earlier = Window.partitionBy(*groups).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    per_task = tagged.groupBy("_task", *groups).agg(*[F.sum(v).alias(v) for v in values])
+    before = per_task.select("_task", *groups, *[F.coalesce(F.sum(v).over(earlier), F.lit(0)).alias(f"_before_{v}") for v in values])
+    within = Window.partitionBy("_task", *groups).orderBy(*sort_cols[len(groups) :]).rowsBetween(Window.unboundedPreceding, 0)
+    sums = tagged.withColumns({v: F.coalesce(F.sum(v).over(within), F.lit(0)) for v in values})
+    totals = {v: F.col(v) + F.col(f"_before_{v}") for v in values}
+    return _null_safe_join(sums, before, ["_task", *groups]).withColumns(totals).select(*df.columns)

@@ -90,6 +90,20 @@ SELLER_PAYOUTS = _schema(
     ("paid_at", _TS),
 )
 
+SELLERS = _schema(
+    ("record_id", T.LongType()),
+    ("seller_id", _S),
+    ("seller_state", _S),
+    ("seller_zip", _S),
+)
+
+ZIP_POINTS = _schema(
+    ("point_id", T.LongType()),
+    ("zip_prefix", _S),
+    ("latitude", _D),
+    ("longitude", _D),
+)
+
 REVIEW_EXPORT_LINES = _schema(
     ("file_name", _S),
     ("line_no", T.LongType()),
@@ -106,6 +120,8 @@ TABLES: dict[str, T.StructType] = {
     "category_names": CATEGORY_NAMES,
     "order_payments": ORDER_PAYMENTS,
     "seller_payouts": SELLER_PAYOUTS,
+    "sellers": SELLERS,
+    "zip_points": ZIP_POINTS,
     "review_export_lines": REVIEW_EXPORT_LINES,
 }
 

@@ -123,6 +123,12 @@ class ShopTables:
     def payouts(self) -> DataFrame:
         return self.read("seller_payouts")
 
+    def sellers(self) -> DataFrame:
+        return self.read("sellers")
+
+    def zip_points(self) -> DataFrame:
+        return self.read("zip_points")
+
     def export_lines(self) -> DataFrame:
         return self.read("review_export_lines")
 

@@ -110,3 +110,13 @@ def run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def start_update(df: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, trigger_once: bool, name: str) -> StreamingQuery:
+    """Start a query that hands every micro-batch's changed rows to ``sink``.
+
+    ``trigger_once`` processes what has landed and stops; otherwise the query keeps running.
+    """
+    writer = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint).queryName(name)
+    writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="30 seconds")
+    return writer.foreachBatch(sink).start()

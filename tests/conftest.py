@@ -18,6 +18,8 @@ TABLES = [
     "category_names",
     "order_payments",
     "seller_payouts",
+    "sellers",
+    "zip_points",
     "review_export_lines",
 ]
 
