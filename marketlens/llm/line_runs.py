@@ -1,102 +1,114 @@
 """Passages that repeat across documents as runs of lines, and texts without their later copies.
 
-Every line becomes an id.  Prefix doubling names, for each line, the sequences of 2, 4, 8,
-... lines that start there, from two names of half the length.  Suffixes with the same name
-share that prefix and so form an interval of the suffix array.  From each line on, the
-names combine to the shortest run that holds ``min_words`` words; suffixes that agree in it
-are an interval whose common prefix is long enough.  The shortest such runs up to each line
-are named too, since a repeated passage may go on after the last run that starts in it.  The
-first of equal runs stays and all later ones are deleted.  A maximal repeated run is covered
-by the shortest runs from its lines on and the shortest one up to its last line.
+Lines become letters and documents sequences of them.  A run of lines can only repeat where
+every single line does, so stretches of repeated lines are all that goes into the suffix array.
+Prefix doubling ranks its suffixes across all partitions: by their first line, then by the first
+2, 4, 8, ... lines, each time from two ranks of half the length.  Suffixes with a common prefix
+of ``min_words`` words form an interval of the array; two ranks, of the prefix's first and of its
+last lines, name it.  The run that stands first in an interval stays, and later ones are deleted.
+
+The shortest such prefixes from every line on, and the shortest ones up to every line, together
+cover each maximal repeated run, so ranks are only needed for blocks of up to ``min_words`` lines.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.copies import equal_groups
 from marketlens.llm.mixing import word_count
+from marketlens.session import cut_lineage
 
 
 def _lines(text: str) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n", -1)
 
 
-def _names(*parts: Column) -> list[Column]:
-    """Two independent 64-bit names of a sequence."""
-    return [F.xxhash64(F.lit(1), *parts).alias("a"), F.xxhash64(F.lit(2), *parts).alias("b")]
+def repeated_lines(docs: DataFrame, min_words: int) -> DataFrame:
+    """Lines in stretches of at least ``min_words`` words of which every line occurs more than once.
+
+    Returns doc_id, stretch, place (among the document's lines that hold words), line (its
+    number), words, and a and b, two independent 64-bit names of its text.
+    """
+
+    def letter(text: Column, line: Column) -> Column:
+        names = [F.xxhash64(F.lit(seed), text).alias(name) for seed, name in ((1, "a"), (2, "b"))]
+        return F.struct(line.alias("line"), word_count(text).alias("words"), *names)
 
+    letters = F.filter(F.transform(_lines("text"), letter), lambda x: x["words"] > 0)
+    lines = cut_lineage(docs.select("doc_id", F.posexplode(letters).alias("place", "x")).select("doc_id", "place", "x.*"))
+    common = lines.groupBy("a", "b").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    in_order = Window.partitionBy("doc_id").orderBy("place")
+    lines = lines.join(common, ["a", "b"]).withColumn("stretch", F.col("place") - F.row_number().over(in_order))
+    words = F.sum("words").over(Window.partitionBy("doc_id", "stretch"))
+    return cut_lineage(lines.withColumn("in_stretch", words).where(F.col("in_stretch") >= min_words).drop("in_stretch"))
 
-def _doubled(names: str, step: int) -> Column:
-    """Names of the runs of twice the length, from the names of runs of ``step`` lines."""
 
-    def join(x: Column, i: Column) -> Column:
-        half = F.get(names, i + step)
-        return F.struct(*_names(x["a"], x["b"], half["a"], half["b"]), (x["words"] + half["words"]).alias("words"))
+def _ranked(blocks: DataFrame, keys: list[str]) -> DataFrame:
+    """doc_id, stretch, place and ``rank``, which grows with the keys and is equal for equal keys."""
+    order = blocks.select(*keys).distinct().orderBy(*keys).withColumn("new", F.monotonically_increasing_id())
+    return cut_lineage(blocks.join(order, keys).select("doc_id", "stretch", "place", F.col("new").alias("rank")))
 
-    return F.transform(names, join)
+
+def suffix_ranks(lines: DataFrame, longest: int) -> DataFrame:
+    """Ranks of the suffixes of all stretches by their first 2^level lines: doc_id, place, level, rank.
+
+    Levels go up to blocks of ``longest`` lines.  A suffix that is shorter than a block has no
+    rank on that level.
+    """
+    levels = [_ranked(lines, ["a", "b"])]
+    while 2 << (len(levels) - 1) <= longest:
+        half = F.lead("rank", 1 << (len(levels) - 1)).over(Window.partitionBy("doc_id", "stretch").orderBy("place"))
+        levels.append(_ranked(levels[-1].withColumn("then", half).where("then IS NOT NULL"), ["rank", "then"]))
+    return reduce(DataFrame.union, [r.select("doc_id", "place", F.lit(k).alias("level"), "rank") for k, r in enumerate(levels)])
+
+
+def shortest_runs(lines: DataFrame, min_words: int) -> DataFrame:
+    """The shortest runs of ``min_words`` words from each line on and up to each line: doc_id, from, to, first, last.
+
+    ``from`` and ``to`` are places, ``first`` and ``last`` line numbers.  A line that is long
+    enough alone also forms a run with the next one, which holds the blank lines between them.
+    """
+    stretch = Window.partitionBy("doc_id", "stretch")
+    # Words before and up to each line grow strictly, so a range of words is a range of lines.
+    lines = lines.withColumn("upto", F.sum("words").over(stretch.orderBy("place"))).withColumn("before", F.col("upto") - F.col("words"))
+    onward = stretch.orderBy("before").rangeBetween(0, min_words - 1)
+    back = stretch.orderBy("upto").rangeBetween(1 - min_words, 0)
+    here = F.struct("place", "line")
+    following = F.lead(here).over(stretch.orderBy("place"))
+    ends = lines.select(
+        "doc_id", "words", here.alias("here"), following.alias("following"),
+        F.max(here).over(onward).alias("end"), (F.max("upto").over(onward) - F.col("before")).alias("words_on"),
+        F.min(here).over(back).alias("start"), (F.col("upto") - F.min("before").over(back)).alias("words_back"),
+    )
+    run = lambda condition, first, last: F.when(condition, F.struct(F.col(first).alias("x"), F.col(last).alias("y")))
+    runs = F.array_compact(F.array(
+        run(F.col("words_on") >= min_words, "here", "end"),
+        run(F.col("words_back") >= min_words, "start", "here"),
+        run((F.col("words") >= min_words) & F.col("following").isNotNull(), "here", "following"),
+    ))
+    return ends.select("doc_id", F.explode(F.array_distinct(runs)).alias("run")).select(
+        "doc_id", F.col("run.x.place").alias("from"), F.col("run.y.place").alias("to"),
+        F.col("run.x.line").alias("first"), F.col("run.y.line").alias("last"),
+    )
 
 
-def shortest_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """The shortest runs of ``min_words`` words or more from each line on, and up to each line.
+def named_runs(docs: DataFrame, min_words: int) -> DataFrame:
+    """Runs that may repeat, with their interval: run_id (doc_id, first, last), length, head and tail.
 
-    Returns doc_id, first and last (line numbers) and the run's name (a, b).  Blank lines
-    don't count as lines of a run.  There are at most two runs per line.
+    ``head`` and ``tail`` are the ranks of the largest block that fits, at the start and at the end.
     """
-    lines = F.transform(_lines("text"), lambda t, i: F.struct(*_names(t), word_count(t).alias("words"), i.alias("line")))
-    suffixes = docs.select("doc_id", F.filter(lines, lambda x: x["words"] > 0).alias("lines")).where(F.size("lines") > 0)
-    suffixes = suffixes.withColumn("run0", F.transform("lines", lambda x: x.dropFields("line")))
-    levels = max(1, (min_words - 1).bit_length())
-    for k in range(1, levels):
-        suffixes = suffixes.withColumn(f"run{k}", _doubled(f"run{k - 1}", 1 << (k - 1)))
-    suffixes = suffixes.select("doc_id", "lines", F.array(*[f"run{k}" for k in range(levels)]).alias("runs"))
-
-    def step(so_far: Column, k: Column) -> Column:
-        """Adds the block of 2^k lines if the run still lacks words after it."""
-        block = F.get(F.get("runs", k), so_far["at"])
-        longer = F.struct(
-            (so_far["at"] + F.pow(F.lit(2), k).cast("int")).alias("at"),
-            (so_far["need"] - block["words"]).alias("need"),
-            *_names(so_far["a"], so_far["b"], block["a"], block["b"]),
-        )
-        return F.when(block["words"] < so_far["need"], longer).otherwise(so_far)
-
-    def run_from(line: Column, i: Column) -> Column:
-        start = F.struct(i.alias("at"), F.lit(min_words).cast("long").alias("need"), *[F.lit(0).cast("long").alias(c) for c in "ab"])
-        run = F.aggregate(F.sequence(F.lit(levels - 1), F.lit(0)), start, step)
-        return F.struct(line["line"].alias("first"), run.alias("run"))
-
-    def finish(suffix: Column) -> Column:
-        """Adds the line that completes the run; NULL if the text ends before."""
-        run = suffix["run"]
-        last = F.get("lines", run["at"])
-        names = _names(run["a"], run["b"], last["a"], last["b"])
-        found = F.struct(suffix["first"], last["line"].alias("last"), *names)
-        return F.when(last["words"] >= run["need"], F.struct(run["at"].alias("at"), found.alias("run")))
-
-    def add_line(runs: Column, line: Column) -> Column:
-        """Adds the last run with one more line."""
-        run = F.element_at(runs, -1)
-        names = _names(run["a"], run["b"], line["a"], line["b"])
-        return F.concat(runs, F.array(F.struct(run["first"], line["line"].alias("last"), *names)))
-
-    def with_longer(found: Column, i: Column) -> Column:
-        """The run from a line on, and those up to later lines that no later start can make long enough.
-
-        Two lines that are each long enough also form a run, which holds the blank lines between them.
-        """
-        following = F.get("found", i + 1)["at"]
-        both_long = (found["at"] == i) & (following == i + 1)
-        stop = F.when(both_long, i + 2).otherwise(F.coalesce(following, F.size("lines")))
-        more = F.slice("lines", found["at"] + 2, F.greatest(stop - found["at"] - 1, F.lit(0)))
-        return F.aggregate(more, F.array(found["run"]), add_line)
-
-    # Once a line has too few words after it, so have all later ones: only the end is cut off.
-    found = F.array_compact(F.transform(F.transform("lines", run_from), finish))
-    suffixes = suffixes.select("doc_id", "lines", found.alias("found"))
-    # Exploding a plain column would add a filter on it that works out all names again, many times over.
-    return suffixes.select("doc_id", F.explode(F.flatten(F.transform("found", with_longer))).alias("s")).select("doc_id", "s.*")
+    lines = repeated_lines(docs, min_words)
+    ranks = suffix_ranks(lines, max(2, min_words))
+    runs = shortest_runs(lines, min_words).withColumn("length", F.col("to") - F.col("from") + 1)
+    runs = runs.withColumn("level", F.length(F.bin("length")) - 1)
+    for name, place in (("head", F.col("from")), ("tail", F.expr("to + 1 - shiftleft(1, level)"))):
+        at = ranks.select("doc_id", F.col("place").alias("at"), "level", F.col("rank").alias(name))
+        runs = runs.withColumn("at", place).join(at, ["doc_id", "at", "level"]).drop("at")
+    return runs.select(F.struct("doc_id", "first", "last").alias("run_id"), "length", "head", "tail")
 
 
 def later_copies(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -105,8 +117,7 @@ def later_copies(docs: DataFrame, min_words: int = 50) -> DataFrame:
     Every run of at least ``min_words`` words that stands earlier, in an earlier document or
     further up in the same one without overlapping, is deleted; the earliest copy stays.
     """
-    runs = shortest_runs(docs, min_words).select(F.struct("doc_id", "first", "last").alias("run_id"), "a", "b")
-    copies = equal_groups(runs, "run_id", ["a", "b"]).where(
+    copies = equal_groups(named_runs(docs, min_words), "run_id", ["length", "head", "tail"]).where(
         (F.col("keep_id.doc_id") != F.col("run_id.doc_id")) | (F.col("run_id.first") > F.col("keep_id.last"))
     )
     order = Window.partitionBy("doc_id").orderBy("first", "last")
@@ -120,11 +131,12 @@ def without_later_copies(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """``docs`` with later copies of repeated passages cut out of ``text``, and ``cut_lines``.
 
     All documents stay, even those of which nothing is left.  Texts without repeated
-    passages are unchanged; a NULL text stays NULL.
+    passages are unchanged; a NULL text stays NULL.  ``doc_id`` must be unique.  A column
+    named ``cut_lines`` is replaced; all others are kept.
     """
     cuts = (
-        later_copies(docs, min_words)
-        .groupBy(F.col("doc_id").alias("cut_id"))
+        later_copies(docs.select("doc_id", "text"), min_words)
+        .groupBy(F.col("doc_id").alias("id"))
         .agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("cuts"))
     )
     # The pieces between the cuts: each starts after one cut and ends before the next.
@@ -136,11 +148,13 @@ def without_later_copies(docs: DataFrame, min_words: int = 50) -> DataFrame:
     )
     pieces = F.transform(F.concat(F.array(no_cut), F.col("cuts")), piece)
     cut_lines = F.aggregate("cuts", F.lit(0), lambda n, c: n + c["last"] - c["first"] + 1)
-    joined = docs.join(cuts, F.col("doc_id") == F.col("cut_id"), "left").withColumn("all_lines", F.when(F.col("cuts").isNotNull(), _lines("text")))
-    text = F.when(F.col("cuts").isNull(), F.col("text")).otherwise(F.array_join(F.flatten(pieces), "\n"))
+    # The given columns travel as one, so none can clash with those made here.
+    row = docs.select(F.col("doc_id").alias("id"), F.struct(*docs.columns).alias("row"))
+    joined = row.join(cuts, "id", "left").withColumn("all_lines", F.when(F.col("cuts").isNotNull(), _lines("row.text")))
+    text = F.when(F.col("cuts").isNull(), F.col("row.text")).otherwise(F.array_join(F.flatten(pieces), "\n"))
+    kept = [c for c in docs.columns if c != "cut_lines"]
     return joined.select(
-        *[text.alias("text") if c == "text" else docs[c] for c in docs.columns],
-        F.coalesce(cut_lines, F.lit(0)).alias("cut_lines"),
+        *[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in kept], F.coalesce(cut_lines, F.lit(0)).alias("cut_lines")
     )
 
 

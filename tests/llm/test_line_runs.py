@@ -55,5 +55,20 @@ def test_common_short_lines_stay(documents):
     assert without_later_copies(documents(texts)).where("cut_lines > 0").count() == 0
 
 
+def test_copies_in_one_very_long_text(documents):
+    lines = [f"line {i} of a long text" for i in range(60_000)]
+    found = {r.doc_id: r for r in without_later_copies(documents(["\n".join(lines), "\n".join(["own", *lines[100:50_000]])])).collect()}
+    assert found[0].cut_lines == 0 and found[1].text == "own"
+
+
+def test_columns_with_names_used_inside(documents):
+    names = ["id", "cuts", "all_lines", "row", "place", "line", "words", "a", "b", "rank", "level", "first", "last", "cut_lines"]
+    passage = "word " * 60
+    docs = documents([passage, passage]).selectExpr("*", *[f"'x' AS {n}" for n in names])
+    rows = sorted(without_later_copies(docs).collect())
+    assert [r.text for r in rows] == [passage, ""] and [r.cut_lines for r in rows] == [0, 1]
+    assert {rows[1][n] for n in names[:-1]} == {"x"}
+
+
 def test_empty_table(documents):
     assert without_later_copies(documents([]).where("false")).count() == 0
