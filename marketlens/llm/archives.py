@@ -62,14 +62,14 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 100, date: st
 
     Of pages with equal payloads of at least ``min_bytes``, the one with the smallest page_id
     is stored as a response and the others as revisits of it.  A NULL page has an empty
-    payload.  Every attempt of a task writes a file of its own and only the files of
+    payload; page_id must be unique and other columns are ignored.  Every attempt of a task writes a file of its own and only the files of
     successful attempts are returned, so a lost executor leaves no half-written archive.
     """
     html = F.coalesce("html", F.lit(""))
     groups = equal_groups(pages.select("page_id", *digest(html)), "page_id", ["text_sha256", "text_bytes", "text_check"])
     revisited = F.when((F.col("text_bytes") >= min_bytes) & (F.col("keep_id") != F.col("page_id")), F.col("keep_id"))
-    groups = groups.select(F.col("page_id").alias("id"), "text_sha256", revisited.alias("refers_to"))
-    rows = pages.join(groups, F.col("page_id") == F.col("id")).select("page_id", "url", html.alias("html"), "text_sha256", "refers_to")
+    groups = groups.select("page_id", "text_sha256", revisited.alias("refers_to"))
+    rows = pages.select("page_id", "url", html.alias("html")).join(groups, "page_id")
 
     def write_batches(batches):
         system, path = open_folder(folder)

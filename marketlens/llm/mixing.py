@@ -133,9 +133,10 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     Documents that hold no words have no share in the mix and are left out.
     """
     taken = mix_sources(docs, **options).where("taken > 0")
-    times = taken.select(F.col("doc_id").alias("id"), F.ceil(F.col("taken") / F.col("size")).cast("int").alias("times"))
-    repeated = docs.join(times, F.col("doc_id") == F.col("id"))
-    return repeated.withColumn("id", F.explode(F.array_repeat("id", F.col("times")))).select(*docs.columns)
+    times = taken.select("doc_id", F.ceil(F.col("taken") / F.col("size")).cast("int").alias("times"))
+    # The given columns travel as one, so none can clash with those made here.
+    rows = docs.select("doc_id", F.struct(*docs.columns).alias("row")).join(times, "doc_id")
+    return rows.select("row", F.explode(F.array_repeat(F.lit(0), F.col("times"))).alias("copy")).select("row.*")
 
 
 def run_source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -115,7 +115,7 @@ def packets(owner, keys, *counts) -> pa.RecordBatch:
     """
     cuts = np.flatnonzero(np.diff(owner, prepend=-1))
     rows = [
-        (int(owner[a]), *(zstandard.compress(c.tobytes(), 1) for c in (np.diff(keys[a:b], prepend=np.uint64(0)), *(c[a:b].astype("u4") for c in counts))))
+        (int(owner[a]), *(zstandard.compress(c.tobytes(), 1) for c in (np.diff(keys[a:b], prepend=np.uint64(0)), *(c[a:b].astype("u8") for c in counts))))
         for a, b in zip(cuts, [*cuts[1:], len(keys)])
     ]
     columns = list(zip(*rows)) or [()] * (2 + len(counts))
@@ -133,7 +133,7 @@ def merged(sent: DataFrame, parts: int, finish, schema: str) -> DataFrame:
     def merge(part, held):
         columns = list(zip(*held))
         keys = np.concatenate([np.cumsum(np.frombuffer(zstandard.decompress(k), "u8")) for k in columns[0]])
-        counts = [np.frombuffer(b"".join(map(zstandard.decompress, c)), "u4").astype("u8") for c in columns[1:]]
+        counts = [np.frombuffer(b"".join(map(zstandard.decompress, c)), "u8") for c in columns[1:]]
         return finish(part, *totals(keys, *counts))
 
     def merge_batches(batches):
@@ -214,7 +214,7 @@ def count_pairs(docs: DataFrame, folder: str, parts: int, words: list) -> DataFr
                 yield packets(owner.astype("i8"), pairs, counts)
 
     def save(_, pairs, counts):
-        path = save_columns(folder, pairs, counts.astype("u4"))
+        path = save_columns(folder, pairs, counts)
         yield pa.RecordBatch.from_pylist(
             [{"part": -1, "path": path, "first": int(pairs[0]), "n": len(pairs), "often": counts_of(counts)}], schema=arrow
         )
@@ -240,7 +240,8 @@ def count_pairs(docs: DataFrame, folder: str, parts: int, words: list) -> DataFr
 def train(docs: DataFrame, folder: str) -> dict:
     """Counts all texts of ``docs`` into ``folder``; returns the small description that scoring needs.
 
-    It lists the files, one per part, and a handful of totals.  Word ids take 32 bits.
+    It lists the files, one per part, and a handful of totals.  Counts take 64 bits and word ids 32; more
+    distinct words than those hold raise an OverflowError.
     """
     folder, parts = local_path(folder), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select("text")
@@ -249,10 +250,12 @@ def train(docs: DataFrame, folder: str) -> dict:
     if not words:
         return model | {"pairs": [], "contexts": [], "types": 0}
     first_id = np.cumsum([0, *(r.n for r in words)])
+    if first_id[-1] > 1 << 32:
+        raise OverflowError(f"{first_id[-1]} distinct words; a pair of word ids has room for {1 << 32}")
     sent = count_pairs(docs, folder, parts, words)
 
     def save(part, ids, *sums):
-        dense = np.zeros((4, words_in[part]), "u4")
+        dense = np.zeros((4, words_in[part]), "u8")
         dense[:, ids.astype("i8") - first_id[part]] = sums
         row = {"part": part, "path": save_columns(folder, *dense), "n": words_in[part], "often": counts_of(dense[3])}
         yield pa.RecordBatch.from_pylist([row])
@@ -280,8 +283,8 @@ class Scorer:
         self.model, self.empty = model, not model["words"]
         if not self.empty:
             self.words = open_table(model["words"], WORD_COLUMNS)
-            self.pairs = open_table(model["pairs"], ("u8", "u4"))
-            self.contexts = open_table(model["contexts"], ("u4",) * 4)
+            self.pairs = open_table(model["pairs"], ("u8", "u8"))
+            self.contexts = open_table(model["contexts"], ("u8",) * 4)
             # What discounting takes from the words goes to all of them and one unknown word alike.
             d, often = model["word_discounts"], model["often"]
             more = model["types"] - often[0] - often[1]

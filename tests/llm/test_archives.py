@@ -33,6 +33,13 @@ def test_ranges_skip_false_magic_and_foreign_members():
         assert len(found) == 2
 
 
+def test_columns_with_names_used_inside(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "http://a.b/", "x" * 200), (2, None, "x" * 200)], PAGES)
+    pages = pages.selectExpr("*", "'x' AS id", "'x' AS refers_to", "'x' AS text_sha256", "'x' AS keep_id")
+    rows = read_archives(write_archives(pages, str(tmp_path)), str(tmp_path)).collect()
+    assert {(r.record_id, r.refers_to) for r in rows} == {(1, None), (2, 1)}
+
+
 def test_empty_table(spark, tmp_path):
     archives = write_archives(spark.createDataFrame([], PAGES), str(tmp_path))
     assert read_archives(archives, str(tmp_path)).count() == 0

@@ -4,9 +4,11 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from marketlens.llm.ngrams import discounts, score, train
+from marketlens.llm.ngrams import discounts, merged, packet_schema, packets, score, train
 
 
 def plain_scores(training, texts):
@@ -68,6 +70,18 @@ def test_long_texts_go_on_across_slices(documents, tmp_path, monkeypatch):
     assert pairs(pieces) == pairs(whole)
 
 
+def test_counts_grow_beyond_32_bits(spark):
+    def send(batches):
+        for _ in batches:
+            yield packets(np.zeros(2, "i8"), np.array([5, 9], "u8"), np.array([1 << 33, 1]))
+
+    def total(part, keys, counts):
+        yield pa.RecordBatch.from_pylist([{"key": int(k), "n": int(n)} for k, n in zip(keys, counts)])
+
+    sent = spark.range(3, numPartitions=3).mapInArrow(send, packet_schema(1))
+    assert {r.key: r.n for r in merged(sent, 2, total, "key long, n long").collect()} == {5: 3 << 33, 9: 3}
+
+
 def test_nothing_to_learn_from(documents, tmp_path):
     model = train(documents([]).where("false"), str(tmp_path))
     assert [r.score for r in score(documents(["a", None]), model).collect()] == [0, 0]
