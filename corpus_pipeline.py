@@ -1,7 +1,8 @@
 """The corpus pipeline: from raw documents to tokens, stage by stage.
 
 Each stage takes (spark, documents so far, folder of the tables) and returns a DataFrame;
-its result is written as Parquet before the next stage reads it.
+its result is written as Parquet before the next stage reads it.  ``doc_id`` must be unique.
+Other columns are kept until the last stage, whatever their names.
 """
 
 from __future__ import annotations
@@ -20,21 +21,23 @@ from marketlens.session import run_folder
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
     model = train_on_labels(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    rejected = score(docs, model).where("predicted = 1").select(F.col("doc_id").alias("rejected"))
-    return docs.join(rejected, F.col("doc_id") == F.col("rejected"), "left_anti")
+    return docs.join(score(docs, model).where("predicted = 1").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without later copies of long passages; those of which no text is left go."""
-    cut = without_later_copies(docs)
-    left = (F.col("cut_lines") == 0) | (word_count("text") > 0)
-    return cut.where(left).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    # The other columns travel as one, so none can clash with those made on the way.
+    others = [c for c in docs.columns if c != "text"]
+    cut = without_later_copies(docs.select("doc_id", "text", F.struct(*others).alias("row")))
+    left = cut.where((F.col("cut_lines") == 0) | (word_count("text") > 0))
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long").alias("n_chars")}
+    return left.select(*[changed.get(c, F.col("row")[c].alias(c)) for c in docs.columns])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each near-duplicate group, the one with the smallest doc_id."""
-    later = near_copies(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("later"))
-    return docs.join(later, F.col("doc_id") == F.col("later"), "left_anti")
+    later = near_copies(docs).where("doc_id <> component_id").select("doc_id")
+    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
