@@ -40,7 +40,8 @@ def repeated_lines(docs: DataFrame, min_words: int) -> DataFrame:
 
     letters = F.filter(F.transform(_lines("text"), letter), lambda x: x["words"] > 0)
     lines = cut_lineage(docs.select("doc_id", F.posexplode(letters).alias("place", "x")).select("doc_id", "place", "x.*"))
-    common = lines.groupBy("a", "b").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    # Stored, so that the join deals both sides out anew and can split a very common line.
+    common = cut_lineage(lines.groupBy("a", "b").agg(F.count("*").alias("n")).where("n > 1").drop("n"))
     in_order = Window.partitionBy("doc_id").orderBy("place")
     lines = lines.join(common, ["a", "b"]).withColumn("stretch", F.col("place") - F.row_number().over(in_order))
     words = F.sum("words").over(Window.partitionBy("doc_id", "stretch"))
