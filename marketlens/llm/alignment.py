@@ -46,7 +46,7 @@ class Tokenizers(dict):
     encoded word by word.
     """
 
-    def __init__(self, byte_level: bytes, pieces: bytes, remembered: int = 400_000):
+    def __init__(self, byte_level: bytes, pieces: bytes, remembered: int = 200_000):
         spec = json.loads(byte_level)
         of_letter = {c: b for b, c in byte_letters().items()}
         special = {t["content"] for t in spec["added_tokens"]}
