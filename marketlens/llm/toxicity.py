@@ -19,9 +19,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.near_copies import near_copies
-from marketlens.session import cut_lineage
-
 TOKEN = re.compile(r"[^\W_]+|[\"“”„«»‹›]")
 QUOTES = frozenset("\"“”„«»‹›")
 # Words that introduce somebody else's words, in the corpus languages.
@@ -170,18 +167,19 @@ def _lexicon(*terms) -> Lexicon:
 def train(docs: DataFrame, labels: DataFrame, max_docs: int = 10_000, max_terms: int = 2_000, min_docs: int = 8, min_odds: float = 3.0) -> dict:
     """Learns lexicon and weights from ``docs`` (doc_id, text) by ``labels`` (doc_id, toxic).
 
-    Learning uses a seeded sample of at most ``max_docs`` labelled documents, one of each group
-    of near copies with the same label, and keeps the ``max_terms`` most frequent terms.  Reruns
+    Learning uses a seeded sample of at most ``max_docs`` labelled documents, one of those
+    with the same label that begin or end alike, and keeps the ``max_terms`` most frequent terms.  Reruns
     learn from the same documents.  Rows without a label are left out.  Without any toxic document all scores are low.
     """
     chosen = labels.where("toxic IN (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
     chosen = F.broadcast(chosen.select(F.col("doc_id").alias("id"), F.col("toxic").cast("int").alias("toxic")))  # max_docs rows
     sample = docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("id")).drop("id")
-    # Near copies would make terms of all their words, so the first of each group and label stands for them.
-    sample = cut_lineage(sample)
-    first = near_copies(sample).select("doc_id", "component_id").join(sample.select("doc_id", "toxic"), "doc_id")
-    first = first.groupBy("component_id", "toxic").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
-    sample = sample.join(first, "doc_id").persist()
+    # Near copies would make terms of all their words; most share their first or last characters.
+    # The one with the smallest doc_id stands for those with the same label.
+    for end in (F.left("text", F.lit(200)), F.right("text", F.lit(200))):
+        first = F.min(F.struct("doc_id", "text")).alias("first")
+        sample = sample.groupBy(end.alias("end"), "toxic").agg(first).select("first.*", "toxic")
+    sample = sample.persist()
     totals = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
     counts = forms(sample).persist()
