@@ -168,8 +168,9 @@ def train(docs: DataFrame, labels: DataFrame, max_docs: int = 10_000, max_terms:
     """Learns lexicon and weights from ``docs`` (doc_id, text) by ``labels`` (doc_id, toxic).
 
     Learning uses a seeded sample of at most ``max_docs`` labelled documents, one of those
-    with the same label that begin or end alike, and keeps the ``max_terms`` most frequent terms.  Reruns
-    learn from the same documents.  Rows without a label are left out.  Without any toxic document all scores are low.
+    with the same label that begin or end alike, and keeps the ``max_terms`` most frequent
+    terms.  Reruns learn from the same documents.  Rows without a label are left out.  Without
+    any toxic document all scores are low.
     """
     chosen = labels.where("toxic IN (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
     chosen = F.broadcast(chosen.select(F.col("doc_id").alias("id"), F.col("toxic").cast("int").alias("toxic")))  # max_docs rows
