@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import (
@@ -35,7 +35,7 @@ from marketlens.operators.churn import AS_OF, PERSON
 from marketlens.operators.customers import customer_rfm, person_orders
 from marketlens.operators.lines import distinct_lines
 from marketlens.operators.orders import current_order_rows
-from marketlens.session import cut_lineage
+from marketlens.session import cut_lineage, run_folder
 from marketlens.sources.tables import ShopTables
 
 SPLIT_DATE = dt.date(2018, 3, 1)
@@ -56,6 +56,18 @@ def _class_weights(df: DataFrame, label: str) -> DataFrame:
     return df.withColumn("weight", expr)
 
 
+def _fit_and_store(pipeline: Pipeline, train: DataFrame, job: str) -> PipelineModel:
+    """Fit ``pipeline``, save the model in the shared folder and return the saved one.
+
+    A logistic regression fresh from training keeps a summary that refers to the
+    session, and tasks would have to carry it along.  That fails as soon as any query
+    of the session has used ``DataFrame.observe``; a model read from disk has no summary.
+    """
+    path = f"{run_folder(train.sparkSession, job)}/model"
+    pipeline.fit(train).write().save(path)
+    return PipelineModel.load(path)
+
+
 # ---------------------------------------------------------------- segments
 
 
@@ -195,7 +207,7 @@ def review_score_model(
             LogisticRegression(labelCol="low", featuresCol="features", weightCol="weight", maxIter=100),
         ]
     )
-    model = pipeline.fit(train)
+    model = _fit_and_store(pipeline, train, "review_score_model")
     return model.transform(test).select(
         "review_id", "order_id", (F.col("prediction") == 1.0).alias("predicted_low")
     )
@@ -289,7 +301,7 @@ def review_text_low_score_classifier(reviews: DataFrame, test_share: float = 0.2
             LogisticRegression(labelCol="low", weightCol="weight", regParam=0.01, maxIter=50),
         ]
     )
-    model = pipeline.fit(train)
+    model = _fit_and_store(pipeline, train, "review_text_model")
     return model.transform(test).select(
         "review_id", "order_id", "low", _p1().alias("p_low"), (F.col("prediction") == 1.0).alias("predicted_low")
     )
@@ -346,7 +358,7 @@ def churn_model(
             LogisticRegression(labelCol="churned", weightCol="weight", maxIter=50),
         ]
     )
-    model = pipeline.fit(train)
+    model = _fit_and_store(pipeline, train, "churn_model")
     return model.transform(score).select(
         PERSON, _p1().alias("p_churn"), (F.col("prediction") == 1.0).alias("predicted_churn"), "churned"
     )

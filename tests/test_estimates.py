@@ -8,6 +8,7 @@ import os
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from marketlens.operators import catalog, customers, delivery, models, orders
@@ -111,6 +112,14 @@ def test_review_score_model_balanced_accuracy(tables):
     assert (rates[1.0] + 1 - rates[0.0]) / 2 >= 0.55
 
 
+def test_models_score_in_a_session_that_has_observed_a_query(spark):
+    small = ShopTables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    spark.range(10).observe(Observation(), F.count(F.lit(1)).alias("n")).collect()
+    assert models.churn_model(small.customers(), small.orders(), small.items()).collect()
+    assert models.review_score_model(small.reviews(), small.orders(), small.items()).collect()
+    assert models.review_text_low_score_classifier(small.reviews()).collect()
+
+
 def test_late_delivery_model_auc(tables):
     pred = models.late_delivery_model(tables.orders(), tables.items(), tables.customers())
     truth = models.late_delivery_examples(tables.orders(), tables.items(), tables.customers()).select("order_id", "late")
