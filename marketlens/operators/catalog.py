@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators.lines import distinct_lines
-from marketlens.operators.ranking import rank_within_groups
 from marketlens.operators.skew import hot_keys, lookup_join
 from marketlens.sources.tables import ShopTables
 
@@ -179,29 +178,26 @@ SELECT product_category_name, rank, product_id, orders FROM r WHERE rank <= 3
 """
 
 
-def exact_quantiles(
-    df: DataFrame, groups: list[str], value: str, tie_breakers: list[str], qs: dict[str, float]
-) -> DataFrame:
+def exact_quantiles(df: DataFrame, groups: list[str], value: str, qs: dict[str, float]) -> DataFrame:
     """Linearly interpolated quantiles of ``value`` per group, computed exactly.
 
     For n sorted values and quantile q the position is h = (n - 1) q (0-based); the
-    result lies between the values at floor(h) and ceil(h).  Positions come from
-    the skew-safe range sort, and only the rows at the needed positions are kept,
-    so no group is ever gathered.
+    result lies between the values at floor(h) and ceil(h).  Equal values are counted
+    before they are sorted, so a group brings one row per distinct value, however many
+    rows it has.  That suits money and other values of limited precision.
     """
-    ranked = rank_within_groups(df, groups, [value, *tie_breakers], "_r", size_col="_size")
-    h = {name: (F.col("_size") - 1) * F.lit(q) for name, q in qs.items()}
-    wanted = F.lit(False)
-    for expr in h.values():
-        wanted = wanted | (F.col("_r") == F.floor(expr) + 1) | (F.col("_r") == F.ceil(expr) + 1)
-    picked = ranked.where(wanted)
+    counts = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_n"))
+    whole = Window.partitionBy(*groups)
+    upto = whole.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = counts.withColumns({"_last": F.sum("_n").over(upto), "_size": F.sum("_n").over(whole)})
     aggs = []
-    for name, expr in h.items():
-        lo = F.max(F.when(F.col("_r") == F.floor(expr) + 1, F.col(value)))
-        hi = F.max(F.when(F.col("_r") == F.ceil(expr) + 1, F.col(value)))
-        frac = F.max(expr - F.floor(expr))
-        aggs.append((lo + frac * (hi - lo)).alias(name))
-    return picked.groupBy(*groups).agg(*aggs)
+    for name, q in qs.items():
+        h = (F.col("_size") - 1) * F.lit(q)
+        # The first value whose running count passes a position stands there.
+        lo = F.min(F.when(F.col("_last") > F.floor(h), F.col(value)))
+        hi = F.min(F.when(F.col("_last") > F.ceil(h), F.col(value)))
+        aggs.append((lo + F.max(h - F.floor(h)) * (hi - lo)).alias(name))
+    return counted.groupBy(*groups).agg(*aggs)
 
 
 def price_outliers_by_category(items: DataFrame, products: DataFrame, k: float = 1.5) -> DataFrame:
@@ -211,11 +207,11 @@ def price_outliers_by_category(items: DataFrame, products: DataFrame, k: float =
         items,
         products,
     )
-    bounds = exact_quantiles(lines, [CATEGORY], "price", ["order_id", "order_item_id"], {"q1": 0.25, "q3": 0.75})
-    bounds = bounds.select(CATEGORY, (F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1"))).alias("upper"))
-    joined = lines.join(bounds, lines[CATEGORY].eqNullSafe(bounds[CATEGORY]))
+    bounds = exact_quantiles(lines, [CATEGORY], "price", {"q1": 0.25, "q3": 0.75})
+    bounds = bounds.select(F.col(CATEGORY).alias("_category"), (F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1"))).alias("upper"))
+    joined = lines.join(bounds, F.col(CATEGORY).eqNullSafe(F.col("_category")))
     return joined.where(F.col("price") > F.col("upper")).select(
-        "order_id", "order_item_id", lines[CATEGORY], "price", "upper"
+        "order_id", "order_item_id", CATEGORY, "price", "upper"
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from marketlens.sources.review_export import split_file_lines
 from marketlens.sources.snapshots import SnapshotTable
 
+COMPACT_EVERY = 20
 
 
 def file_stream(
@@ -72,9 +73,9 @@ class UpsertLog:
         self.keys = list(keys)
         self.base = SnapshotTable(f"{self.root}/_base")
 
-    def sink(self, compact_every: int | None = None) -> Callable[[DataFrame, int], None]:
-        """A ``foreachBatch`` function; with ``compact_every`` it also compacts the
-        log after every that many batches."""
+    def sink(self, compact_every: int | None = COMPACT_EVERY) -> Callable[[DataFrame, int], None]:
+        """A ``foreachBatch`` function that also compacts the log after every
+        ``compact_every`` batches, or never when that is None."""
 
         def write(batch: DataFrame, batch_id: int) -> None:
             batch.write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")

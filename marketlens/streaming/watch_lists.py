@@ -17,8 +17,6 @@ from marketlens.functions.predicates import CANCELED, DELIVERED
 from marketlens.session import run_folder
 from marketlens.streaming.io import UpsertLog, run_to_end, start_update, table_stream
 
-COMPACT_EVERY = 20
-
 
 def _ever(condition: str) -> Column:
     return F.coalesce(F.bool_or(F.expr(condition)), F.lit(False))
@@ -41,7 +39,7 @@ def unpaid_orders(facts: DataFrame, hours: int = 72) -> DataFrame:
 
 
 def start_unpaid_orders(orders: DataFrame, payments: DataFrame, table: UpsertLog, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
-    return start_update(payment_facts(orders, payments), table.sink(COMPACT_EVERY), checkpoint, trigger_once, "unpaid_orders")
+    return start_update(payment_facts(orders, payments), table.sink(), checkpoint, trigger_once, "unpaid_orders")
 
 
 def run_stream_unpaid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +83,7 @@ def stuck_orders(facts: DataFrame, hours: int = 720) -> DataFrame:
 
 
 def start_stuck_orders(orders: DataFrame, table: UpsertLog, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
-    return start_update(progress_facts(orders), table.sink(COMPACT_EVERY), checkpoint, trigger_once, "stuck_orders")
+    return start_update(progress_facts(orders), table.sink(), checkpoint, trigger_once, "stuck_orders")
 
 
 def run_stream_stuck_orders(spark: SparkSession, data_dir: str) -> DataFrame:
