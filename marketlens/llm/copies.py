@@ -1,8 +1,8 @@
 """Exact deduplication by merging runs of digests up a tree.
 
 Every input partition is a run: its rows are reduced to one entry per digest.  In each
-round ``fan_in`` neighbouring runs exchange their entries and merge into one, keeping the
-verified best identifier per digest, until a single run is left.  The outcome then goes
+round ``fan_in`` neighbouring runs exchange their entries and merge into one in the order of
+the digests, keeping the verified best identifier of each, until a single run is left.  The outcome then goes
 back down the same tree.  A value that fills a third of all rows therefore never meets in
 one task: each merge sees at most ``fan_in`` entries of it, and each row looks its group up
 inside its own run.
@@ -10,7 +10,7 @@ inside its own run.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.session import cut_lineage
@@ -25,8 +25,26 @@ FROM documents
 """
 
 
+def merge_sorted(entries: DataFrame, key: list[str], largest: bool = False) -> DataFrame:
+    """Runs of the same number merged: sorted by ``key``, equal neighbours become one entry.
+
+    Among equal entries the best identifier sorts first; it stays, with the sum of their sizes.
+    """
+    best = F.desc("keep_id") if largest else F.asc("keep_id")
+    equal = Window.partitionBy("run", *key).orderBy(best)
+    whole = equal.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    places = entries.withColumns({"place": F.row_number().over(equal), "group_size": F.sum("group_size").over(whole)})
+    return places.where("place = 1").select("run", *key, "keep_id", "group_size")
+
+
+def merge_hashed(entries: DataFrame, key: list[str], largest: bool = False) -> DataFrame:
+    """The same entries as ``merge_sorted``, in no order."""
+    pick = F.max if largest else F.min
+    return entries.groupBy("run", *key).agg(pick("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
+
+
 def equal_groups(
-    rows: DataFrame, row_id: str, key: list[str], largest: bool = False, fan_in: int = 8
+    rows: DataFrame, row_id: str, key: list[str], largest: bool = False, fan_in: int = 8, merge=merge_hashed
 ) -> DataFrame:
     """``rows`` with ``keep_id``, the best ``row_id`` among rows equal in ``key``, and ``group_size``.
 
@@ -40,11 +58,7 @@ def equal_groups(
     levels = [rows.groupBy("run", *key).agg(pick(row_id).alias("keep_id"), F.count("*").alias("group_size"))]
     while runs > 1:
         merged = levels[-1].withColumn("run", F.floor(F.col("run") / fan_in).cast("int"))
-        levels.append(
-            merged.groupBy("run", *key).agg(
-                pick("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size")
-            )
-        )
+        levels.append(merge(merged, key, largest))
         runs = -(-runs // fan_in)
     groups = levels.pop().where("group_size > 1")
     while levels:
@@ -76,7 +90,7 @@ def exact_copies(docs: DataFrame, largest: bool = True) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", *digest(text))
-    found = equal_groups(rows, "doc_id", ["text_sha256", "text_bytes", "text_check"], largest)
+    found = equal_groups(rows, "doc_id", ["text_sha256", "text_bytes", "text_check"], largest, merge=merge_sorted)
     return found.select(
         "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256"
     )

@@ -4,8 +4,9 @@ import hashlib
 import os
 
 import duckdb
+import pytest
 
-from marketlens.llm.copies import EXACT_COPIES_SQL, equal_groups, exact_copies, run_exact_copies
+from marketlens.llm.copies import EXACT_COPIES_SQL, equal_groups, exact_copies, merge_hashed, merge_sorted, run_exact_copies
 from tests.conftest import data_root
 
 
@@ -23,13 +24,15 @@ def test_null_is_empty_and_largest_id_stays(documents):
     assert rows[1].text_sha256 == hashlib.sha256(b"").hexdigest()
 
 
-def test_many_runs_merge_in_several_rounds(spark):
+@pytest.mark.parametrize("merge", [merge_sorted, merge_hashed])
+@pytest.mark.parametrize("largest", [False, True])
+def test_many_runs_merge_in_several_rounds(spark, merge, largest):
     rows = spark.range(0, 3000, 1, 40).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 0 ELSE id % 700 END AS value")
-    found = {r.id: (r.keep_id, r.group_size) for r in equal_groups(rows, "id", ["value"], fan_in=3).collect()}
+    found = {r.id: (r.keep_id, r.group_size) for r in equal_groups(rows, "id", ["value"], largest, 3, merge).collect()}
     groups = {}
     for i in range(3000):
         groups.setdefault(0 if i % 3 == 0 else i % 700, []).append(i)
-    assert found == {i: (g[0], len(g)) for g in groups.values() for i in g}
+    assert found == {i: (g[-1] if largest else g[0], len(g)) for g in groups.values() for i in g}
 
 
 def test_empty_table_and_clashing_columns(documents):
