@@ -75,7 +75,7 @@ def customer_kmeans_segments(
     customers: DataFrame, orders: DataFrame, items: DataFrame, k: int = 4, seed: int = 42
 ) -> DataFrame:
     """Cluster persons by recency, log frequency and log money spent (standardised)."""
-    rfm = customer_rfm(customers, orders, items).withColumns(
+    rfm = cut_lineage(customer_rfm(customers, orders, items)).withColumns(
         {"_f": F.log1p("frequency"), "_m": F.log1p("monetary")}
     )
     pipeline = Pipeline(
@@ -102,7 +102,9 @@ def rfm_segments(customers: DataFrame, orders: DataFrame, items: DataFrame) -> D
     Quintile boundaries come from Spark's approximate quantiles, a bounded summary,
     so scoring is a plain per-row bucketing.
     """
-    rfm = customer_rfm(customers, orders, items).withColumn("_neg_recency", -F.col("recency_days").cast("double"))
+    rfm = cut_lineage(customer_rfm(customers, orders, items)).withColumn(
+        "_neg_recency", -F.col("recency_days").cast("double")
+    )
     buckets = [
         QuantileDiscretizer(numBuckets=5, inputCol=c, outputCol=f"_{n}", relativeError=0.001, handleInvalid="keep")
         for c, n in [("_neg_recency", "r"), ("frequency", "f"), ("monetary", "m")]

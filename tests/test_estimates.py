@@ -139,6 +139,27 @@ def test_segments_cover_every_buyer(tables):
     assert named.where(F.col("r_score").isNull() | ~F.col("r_score").between(1, 5)).count() == 0
 
 
+@pytest.mark.parametrize("segments", [models.customer_kmeans_segments, models.rfm_segments])
+def test_segments_read_the_tables_once(spark, segments):
+    """Neither fitting nor scoring repeats the pass over the customers."""
+    # Forty made-up persons with one order of one line each.
+    ids = spark.range(40)
+    customer, order = F.format_string("c%d", "id").alias("customer_id"), F.format_string("o%d", "id").alias("order_id")
+    persons = ids.select(customer, F.format_string("p%d", "id").alias("customer_unique_id"))
+    bought = F.expr("timestamp_ntz'2018-01-01 00:00:00' + make_dt_interval(id)").alias("order_purchase_timestamp")
+    sold = ids.select(order, customer, F.lit("delivered").alias("order_status"), bought)
+    lines = ids.select(order, F.lit("1").alias("order_item_id"), (F.col("id") % 7 * 10.0).alias("price"))
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    assert len(segments(persons.mapInArrow(counted, persons.schema), sold, lines).collect()) == 40
+    assert rows_read.value == 40
+
+
 def test_text_classifier_scores_every_held_out_review(tables):
     pred = models.review_text_low_score_classifier(tables.reviews(), test_share=0.3)
     rows = pred.collect()
