@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -95,6 +96,22 @@ def test_warehouse_replace_and_partitioned_read(spark):
     assert len(preview) == 2
 
 
+@pytest.mark.parametrize("prefix", ["", "file:", "file://"])
+def test_embedded_warehouse_takes_paths_and_file_uris(spark, prefix):
+    warehouse = embedded_warehouse(prefix + tempfile.mkdtemp(prefix="derby-"))
+    rows = spark.createDataFrame([(1,), (2,)], "k int")
+    assert multiset(warehouse.publish(rows, "numbers")) == multiset(rows)
+
+
+@pytest.mark.parametrize("master", ["local-cluster[3,2,1024]", "spark://host:7077", "yarn"])
+def test_sessions_with_separate_executors_need_a_named_warehouse(master):
+    session = SimpleNamespace(
+        conf=SimpleNamespace(get=lambda name, default: default), sparkContext=SimpleNamespace(master=master)
+    )
+    with pytest.raises(RuntimeError, match="spark.marketlens.warehouse.url"):
+        session_warehouse(session)
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
